@@ -54,11 +54,26 @@ def sorted_by_key(df: DataFrame, spec: TableSpec, num_partitions: int | None = N
     return parts.sortWithinPartitions(*spec.primary_key)
 
 
-def write_sorted_files(df: DataFrame, spec: TableSpec, path: str, num_partitions: int | None = None) -> None:
-    """Write ``df`` (already one row per key) as key-grouped, key-sorted Parquet files."""
+def write_sorted_files(
+    df: DataFrame,
+    spec: TableSpec,
+    path: str,
+    num_partitions: int | None = None,
+    partitioned: bool = False,
+) -> None:
+    """Write ``df`` (already one row per key) as key-grouped, key-sorted Parquet files.
+
+    ``partitioned`` says that every partition of ``df`` already holds whole
+    partition keys (it comes out of an exchange on the partition key), so
+    only the sort within partitions is added.
+    """
+    out = conform(df, spec)
+    if partitioned:
+        out = out.sortWithinPartitions(*spec.primary_key)
+    else:
+        out = sorted_by_key(out, spec, num_partitions)
     (
-        sorted_by_key(conform(df, spec), spec, num_partitions)
-        .write.option("maxRecordsPerFile", 0)
+        out.write.option("maxRecordsPerFile", 0)
         .mode("errorifexists")
         .parquet(path)
     )
@@ -109,6 +124,15 @@ class ParquetBatchStore:
         return _ParquetBatchWriter(self.root, partition, attempt)
 
     def read(self, spark, schema=None) -> DataFrame:
+        """The store's content; empty (with ``schema``) when nothing was written."""
+        import os
+
+        if not os.path.isdir(self.root) or not any(
+            n.endswith(".parquet") and not n.startswith(".") for n in os.listdir(self.root)
+        ):
+            if schema is None:
+                raise FileNotFoundError(f"nothing was written to {self.root}")
+            return spark.createDataFrame([], schema)
         reader = spark.read
         if schema is not None:
             reader = reader.schema(schema)

@@ -116,8 +116,8 @@ def records_cte(files_cte: str, reader: str | None = None, name: str = "records"
     """Kept records of the files of ``files_cte`` split by their reader (or ``reader``)."""
     collapse = "reader = 'MappedFile'" if reader is None else ("TRUE" if reader == "MappedFile" else "FALSE")
     return f"""{name} AS (
-  SELECT file_name, line_no, line, columns, fields FROM (
-    SELECT l.file_name, l.line_no, l.line, f.columns,
+  SELECT file_name, line_no, line, columns, mode, landed_at, fields FROM (
+    SELECT l.file_name, l.line_no, l.line, f.columns, f.mode, f.landed_at,
       CASE WHEN coalesce({collapse}, FALSE) THEN
              (CASE WHEN len(list_filter(string_split(t, f.sep), lambda x: x <> '')) > 0
                    THEN list_filter(string_split(t, f.sep), lambda x: x <> '') END)
