@@ -91,10 +91,16 @@ def typed_records(
     )
 
 
-def bind_columns(typed: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``file_name, line_no`` and the bound text of each column, for right-width records."""
+def bind_columns(
+    typed: DataFrame, names: Sequence[str], constants: dict[str, object] | None = None
+) -> DataFrame:
+    """``file_name, line_no`` and the bound text of each column, for right-width records.
+
+    ``constants`` adds literal columns, as literals in a statement would.
+    """
+    consts = [F.lit(v).alias(k) for k, v in (constants or {}).items()]
     return typed.where(F.col("_width_ok")).select(
-        "file_name", "line_no", *[F.col(TOKEN_PREFIX + n).alias(n) for n in names]
+        "file_name", "line_no", *[F.col(TOKEN_PREFIX + n).alias(n) for n in names], *consts
     )
 
 

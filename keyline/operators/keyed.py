@@ -109,4 +109,4 @@ def delete_by_key(target: DataFrame, keys: DataFrame, key: Sequence[str]) -> Dat
     The key set is broadcast when a count proves it small.
     """
     ks = broadcast_if_small(keys.select(*key).dropna().distinct())
-    return target.join(ks, list(key), "left_anti")
+    return target.join(ks, list(key), "left_anti").select(*target.columns)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyline.spec import TableSpec
-from keyline.session import scratch_path
+from keyline.session import scratch_path, ship_package
 
 RECEIPT_SCHEMA = "partition int, batch int, rows int"
 
@@ -226,6 +226,7 @@ def write_batched(
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
     spark = df.sparkSession
+    ship_package(spark)
     path = receipts_path or scratch_path(spark, "receipts")
     ordered = sorted_by_key(conform(df, spec), spec, parallelism)
     receipts = ordered.mapInArrow(_send_batches(open_writer, batch_size), RECEIPT_SCHEMA)

@@ -26,7 +26,7 @@ from keyline.operators.sinks import (
 )
 from keyline.plans.context import PARTICLE, TargetLoad, landing
 from keyline.plans.offline import resolve_partitioned
-from keyline.session import scratch_path
+from keyline.session import scratch_path, ship_package
 from keyline.spec import TableSpec, load_spec
 
 COLLAPSING = "MappedFile"
@@ -62,6 +62,7 @@ def send_resolved(
     ``receipts_path``.
     """
     spark = resolved.sparkSession
+    ship_package(spark)
     path = receipts_path or scratch_path(spark, "receipts")
     rows = conform(resolved, spec).sortWithinPartitions(*spec.primary_key)
     rows.mapInArrow(_send_batches(open_writer, batch_size), RECEIPT_SCHEMA).write.mode(

@@ -83,3 +83,38 @@ SELECT
   (SELECT count(*) FROM typed WHERE reason IS NOT NULL) AS rows_rejected,
   (SELECT count(*) FROM bulk) AS distinct_keys"""
 )
+
+LOAD_RUN_SUMMARY_SQL = (
+    with_ctes(
+        FILES,
+        LINES,
+        SPECS,
+        CHECKED,
+        records_cte("checked"),
+        "traj AS (SELECT r.* FROM records r JOIN checked c USING (file_name) WHERE c.target = 'sim.particle' AND c.reason IS NULL)",
+        typed_cte("traj", name="pt"),
+        "info AS (SELECT r.* FROM records r JOIN checked c USING (file_name) WHERE c.target = 'sim.particle_info' AND c.reason IS NULL)",
+        typed_cte(
+            "info",
+            columns=[("part_id", "bigint"), ("par_type", "int"), ("family", "int"), ("diameter", "float"),
+                     ("density", "float"), ("label", "text")],
+            name="it",
+        ),
+        """counts AS (
+  SELECT file_name, count(*) AS rows_read, count(*) FILTER (WHERE reason IS NOT NULL) AS rows_rejected,
+    count(DISTINCT CASE WHEN reason IS NULL THEN (CASE WHEN list_contains(columns, 'part_id') THEN part_id END,
+                                                  CASE WHEN list_contains(columns, 'time') THEN time END) END) AS distinct_keys
+  FROM pt GROUP BY file_name
+  UNION ALL
+  SELECT file_name, count(*), count(*) FILTER (WHERE reason IS NOT NULL),
+    count(DISTINCT CASE WHEN reason IS NULL THEN part_id END)
+  FROM it GROUP BY file_name
+  UNION ALL
+  SELECT r.file_name, count(*), count(*), 0 FROM records r JOIN checked c USING (file_name)
+  WHERE c.reason IS NOT NULL GROUP BY r.file_name)""",
+    )
+    + """SELECT c.file_name, c.target, c.mode, c.reason IS NOT NULL AS refused,
+  coalesce(n.rows_read, 0) AS rows_read, coalesce(n.rows_read - n.rows_rejected, 0) AS rows_valid,
+  coalesce(n.rows_rejected, 0) AS rows_rejected, coalesce(n.distinct_keys, 0) AS distinct_keys
+FROM checked c LEFT JOIN counts n USING (file_name)"""
+)

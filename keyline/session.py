@@ -8,7 +8,9 @@ a task survives the loss of the executor that wrote it.
 
 from __future__ import annotations
 
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,3 +52,35 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Needed only by steps that run Python on executors (the batched store
+    writer).  When the checkpoint root is a local path the package is zipped
+    there and added with ``addPyFile``, as ``--py-files`` would; on shared
+    storage the package is expected to be installed on the cluster.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        _shipped.add(sc.applicationId)
+        return
+    local = root.removeprefix("file:")
+    os.makedirs(local, exist_ok=True)
+    target = f"{local}/keyline-{uuid.uuid4().hex}.zip"
+    package = os.path.dirname(os.path.abspath(__file__))
+    with zipfile.ZipFile(target, "w") as z:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(target)
+    _shipped.add(sc.applicationId)
