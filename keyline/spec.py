@@ -23,6 +23,29 @@ from keyline.functions.grammar import LOADABLE_CATALOG_TYPES, spark_type
 MAX_SPEC_COLUMNS = 10_000
 
 
+#: Column types accepted in a ``"name type, ..."`` schema string.
+SIMPLE_TYPES: dict[str, T.DataType] = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "float": T.FloatType(),
+    "string": T.StringType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "timestamp": T.TimestampType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+}
+
+
+def schema_of(columns: str) -> T.StructType:
+    """A flat schema from ``"name type, name type, ..."`` (no session needed)."""
+    fields = []
+    for part in columns.split(","):
+        name, dtype = part.split()
+        fields.append(T.StructField(name.strip("`"), SIMPLE_TYPES[dtype.lower()], True))
+    return T.StructType(fields)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Declared layout of a keyed table."""
@@ -62,7 +85,7 @@ class TableSpec:
     ) -> "TableSpec":
         """A spec from a Spark schema (a ``StructType`` or DDL string)."""
         if isinstance(schema, str):
-            schema = T.DataType.fromDDL(schema)
+            schema = schema_of(schema)
         if "." not in name:
             raise ValueError(f"target {name!r} must be qualified as keyspace.table")
         for k in list(partition_key) + list(clustering_key):
