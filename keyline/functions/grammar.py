@@ -94,8 +94,14 @@ def convert_token(token: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         return F.when(token.rlike(INT_PATTERN), token.try_cast(dtype))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        # Spark's cast parses with the Java parser and, when that fails, also
+        # takes the spellings inf/infinity/nan in any case.  Only a NaN or an
+        # infinite result can come from those, so only then is the token
+        # checked against the grammar.
+        value = token.try_cast(dtype)
+        special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
         trimmed = F.btrim(token, F.lit(JAVA_TRIM_CHARS))
-        return F.when(trimmed.rlike(FLOAT_PATTERN), trimmed.try_cast(dtype))
+        return F.when(~special, value).when(trimmed.rlike(FLOAT_PATTERN), value)
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
         return token.try_cast(dtype)
     raise TypeError(f"columns of type {dtype.simpleString()} cannot be bound")

@@ -22,7 +22,7 @@ def literal_pattern(sep: Column) -> Column:
 
 def strip_final_cr(line: Column) -> Column:
     """The line without one final carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def is_blank(text: Column) -> Column:
@@ -36,10 +36,9 @@ def split_delimited(text: Column, sep: Column) -> Column:
     Leading and interior empty tokens are kept as ``''``.  A line made only
     of separators gives an empty array.
     """
-    pattern = literal_pattern(sep)
-    trimmed = F.regexp_replace(text, F.concat(F.lit("(?:"), pattern, F.lit(r")+\z")), F.lit(""))
+    trimmed = F.rtrim(text, sep)
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, pattern, -1)
+        F.split(trimmed, literal_pattern(sep), -1)
     )
 
 

@@ -84,10 +84,15 @@ def typed_records(
         F.col("_width_ok") & F.col("_first_bad").isNotNull(),
         F.element_at(F.col("columns"), F.col("_first_bad") + 1),
     )
+    # ``valid`` carries a nondeterministic term that is always true
+    # (spark_partition_id() >= 0).  Catalyst never pushes a nondeterministic
+    # predicate below the projection that computes it, so a filter on the
+    # verdict runs on the computed column instead of inlining the split and
+    # every conversion into the join condition a second time.
     return (
         recs.withColumn("reason", reason)
         .withColumn("column", column)
-        .withColumn("valid", F.col("reason").isNull())
+        .withColumn("valid", F.col("reason").isNull() & (F.spark_partition_id() >= 0))
     )
 
 

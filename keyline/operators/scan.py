@@ -45,12 +45,19 @@ def attach_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(files), "file_name")
 
 
+def kept(text: Column, sep: Column, collapse: Column) -> Column:
+    """Whether a reader keeps an already CR-stripped line.
+
+    The delimited reader skips blank lines; the collapsing reader skips
+    lines with no character other than the separator.  Neither test needs
+    the split, so filtering on it never repeats the split.
+    """
+    return F.when(collapse, F.btrim(text, sep) != "").otherwise(~is_blank(text))
+
+
 def split_fields(text: Column, sep: Column, collapse: Column) -> Column:
-    """Fields of an already CR-stripped line, or null where the line is skipped."""
-    delimited = F.when(~is_blank(text), split_delimited(text, sep))
-    collapsed = split_collapsed(text, sep)
-    collapsed = F.when(F.size(collapsed) > 0, collapsed)
-    return F.when(collapse, collapsed).otherwise(delimited)
+    """Fields of an already CR-stripped, kept line."""
+    return F.when(collapse, split_collapsed(text, sep)).otherwise(split_delimited(text, sep))
 
 
 def records(lines: DataFrame, files: DataFrame, reader: str | None = None) -> DataFrame:
@@ -64,8 +71,8 @@ def records(lines: DataFrame, files: DataFrame, reader: str | None = None) -> Da
     joined = attach_files(lines, files)
     collapse = collapsing(F.lit(reader) if reader else F.col("reader"))
     text = strip_final_cr(F.col("line"))
-    return joined.withColumn("fields", split_fields(text, F.col("sep"), collapse)).where(
-        F.col("fields").isNotNull()
+    return joined.where(kept(text, F.col("sep"), collapse)).withColumn(
+        "fields", split_fields(text, F.col("sep"), collapse)
     )
 
 
@@ -131,8 +138,8 @@ def reader_disagreements(lines: DataFrame, files: DataFrame) -> DataFrame:
     joined = attach_files(lines, files.select("file_name", "sep"))
     text = strip_final_cr(F.col("line"))
     sep = F.col("sep")
-    d = split_fields(text, sep, F.lit(False))
-    c = split_fields(text, sep, F.lit(True))
+    d = F.when(kept(text, sep, F.lit(False)), split_fields(text, sep, F.lit(False)))
+    c = F.when(kept(text, sep, F.lit(True)), split_fields(text, sep, F.lit(True)))
     differs = ~F.coalesce(d == c, F.lit(False)) & (d.isNotNull() | c.isNotNull())
     return (
         joined.where(differs)

@@ -29,8 +29,17 @@ def landing(spark: SparkSession, folder: str) -> Landing:
 
 
 def checked_files(land: Landing) -> DataFrame:
-    """Every distinct landed file with its binding verdict (``ok``, ``reason``)."""
-    return checked_manifest(land.manifest(), target_specs(land.catalog))
+    """Every distinct landed file with its binding verdict (``ok``, ``reason``).
+
+    The result is file-level (one row per landed file) and is read by every
+    planning step of a job (spec columns, bound names, broadcast size
+    check), so it is cached once per landing zone.
+    """
+    cached = getattr(land, "_checked", None)
+    if cached is None:
+        cached = checked_manifest(land.manifest(), target_specs(land.catalog)).cache()
+        land._checked = cached
+    return cached
 
 
 def bound_names(files: DataFrame, spec: TableSpec) -> list[str]:

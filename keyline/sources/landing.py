@@ -9,10 +9,12 @@ The run log records earlier load runs of files.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyline.session import spread_partitions
+
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 MANIFEST_COLUMNS = ["file_name", "target", "mode", "columns", "sep", "reader", "landed_at"]
 
@@ -25,6 +27,8 @@ class Landing:
     files: DataFrame
     catalog: DataFrame
     load_log: DataFrame | None = None
+    #: The checked manifest, computed once per landing zone (file-level).
+    _checked: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Landing":
@@ -33,7 +37,7 @@ class Landing:
             return spark.read.parquet(f"{folder}/{name}.parquet")
 
         return cls(
-            lines=table("dump_lines"),
+            lines=spread_partitions(table("dump_lines")),
             files=table("dump_files"),
             catalog=table("target_columns"),
             load_log=table("load_log"),
