@@ -127,6 +127,40 @@ def validate_rows(typed: DataFrame) -> DataFrame:
     )
 
 
+class LoadRejected(RuntimeError):
+    """A fail-mode load found an invalid line; nothing was written."""
+
+
+def fail_on_rejects(typed: DataFrame) -> None:
+    """Raise :class:`LoadRejected` naming a bad line if any record is invalid.
+
+    The check is a filtered scan that stops at the first reject (``limit``),
+    run before anything is written.
+    """
+    bad = validate_rows(typed).select("file_name", "line_no", "reason", "column").limit(1).collect()
+    if bad:
+        r = bad[0]
+        raise LoadRejected(
+            f"invalid line {r.file_name}:{r.line_no} ({r.reason}"
+            + (f", column {r.column}" if r.column else "")
+            + "); nothing was written"
+        )
+
+
+def split_valid(typed: DataFrame, on_error: str = "reject") -> tuple[DataFrame, DataFrame]:
+    """``(valid, rejects)`` of typed records.
+
+    ``on_error="fail"`` checks every record first and raises
+    :class:`LoadRejected` on the first invalid one; ``"reject"`` returns the
+    rejects as a quarantine table.
+    """
+    if on_error == "fail":
+        fail_on_rejects(typed)
+    elif on_error != "reject":
+        raise ValueError("on_error must be 'fail' or 'reject'")
+    return typed.where("valid"), validate_rows(typed)
+
+
 def bad_tokens(typed: DataFrame, names: Sequence[str]) -> DataFrame:
     """Every field of a right-width record that fails conversion.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.operators import binding, scan
-from keyline.plans.context import checked_files, landing
+from keyline.plans.context import landing
 from keyline.session import broadcast_if_small
 from keyline.spec import target_specs as specs_of
 
@@ -123,7 +123,10 @@ def resent_files(spark: SparkSession, folder: str) -> DataFrame:
     members = prints.join(groups, fp).select("file_name", "rep", "n_lines")
     others = members.where(F.col("file_name") != F.col("rep"))
     mine = lines.join(broadcast_if_small(others.select("file_name", "rep")), "file_name")
-    theirs = lines.select(F.col("file_name").alias("rep"), "line_no", F.col("line").alias("rep_line"))
+    reps = broadcast_if_small(others.select(F.col("rep").alias("file_name")).distinct())
+    theirs = lines.join(reps, "file_name").select(
+        F.col("file_name").alias("rep"), "line_no", F.col("line").alias("rep_line")
+    )
     agree = (
         mine.join(theirs, ["rep", "line_no"])
         .where(F.col("line") == F.col("rep_line"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.operators import keyed
-from keyline.operators.convert import typed_records, validate_rows
+from keyline.operators.convert import split_valid, typed_records
 from keyline.operators.sinks import conform, render_delimited
 from keyline.plans.context import PARTICLE, PARTICLE_INFO, TargetLoad, landing
 from keyline.session import scratch_path
@@ -25,10 +25,6 @@ from keyline.sources.textfiles import read_lines
 from keyline.spec import TableSpec, load_spec
 
 
-class LoadRejected(RuntimeError):
-    """A fail-mode load found an invalid line; nothing was written."""
-
-
 def resolve_partitioned(valid: DataFrame, spec: TableSpec, names: Sequence[str]) -> DataFrame:
     """Last valid line per primary key, hash-partitioned by partition key.
 
@@ -41,18 +37,6 @@ def resolve_partitioned(valid: DataFrame, spec: TableSpec, names: Sequence[str])
     return keyed.last_per_key(parts, spec.primary_key).select(*names)
 
 
-def fail_on_rejects(typed: DataFrame) -> None:
-    """Raise :class:`LoadRejected` naming a bad line if any record is invalid."""
-    bad = validate_rows(typed).select("file_name", "line_no", "reason", "column").limit(1).collect()
-    if bad:
-        r = bad[0]
-        raise LoadRejected(
-            f"invalid line {r.file_name}:{r.line_no} ({r.reason}"
-            + (f", column {r.column}" if r.column else "")
-            + "); nothing was written"
-        )
-
-
 def bulk_convert(
     lines: DataFrame,
     files: DataFrame,
@@ -74,14 +58,11 @@ def bulk_convert(
     version is committed only once complete.
     """
     typed = typed_records(lines, files, spec, names, reader=reader)
-    if on_error == "fail":
-        fail_on_rejects(typed)
-    elif on_error != "reject":
-        raise ValueError("on_error must be 'fail' or 'reject'")
+    valid, rejects = split_valid(typed, on_error)
     if rejects_path:
-        validate_rows(typed).write.mode("errorifexists").parquet(rejects_path)
+        rejects.write.mode("errorifexists").parquet(rejects_path)
     table = KeyedTable(lines.sparkSession, root, spec)
-    resolved = resolve_partitioned(typed.where("valid"), spec, names)
+    resolved = resolve_partitioned(valid, spec, names)
     existing = table.read()
     if existing is None:
         table.commit(resolved, note="bulk load", partitioned=True)

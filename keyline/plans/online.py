@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyline.operators.convert import typed_records
+from keyline.operators.metrics import load_metrics
 from keyline.operators.sinks import (
     RECEIPT_SCHEMA,
     ParquetBatchStore,
@@ -39,14 +39,11 @@ class OnlineLoad:
     receipts: DataFrame
     typed: DataFrame
 
+    key: Sequence[str]
+
     def metrics(self) -> DataFrame:
-        """``rows_read, rows_valid, rows_rejected`` (a line stored twice counts once)."""
-        per_line = self.typed.select("file_name", "line_no", "valid").distinct()
-        return per_line.agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_if("valid").cast("long").alias("rows_valid"),
-            F.count_if(~F.col("valid")).cast("long").alias("rows_rejected"),
-        )
+        """``rows_read, rows_valid, rows_rejected, distinct_keys`` of the load."""
+        return load_metrics(self.typed, self.key)
 
 
 def send_resolved(
@@ -85,7 +82,7 @@ def load_delimited(
     typed = typed_records(lines, files, spec, names, reader=reader)
     resolved = resolve_partitioned(typed.where("valid"), spec, names)
     receipts = send_resolved(resolved, spec, open_writer, batch_size, receipts_path)
-    return OnlineLoad(receipts, typed)
+    return OnlineLoad(receipts, typed, spec.primary_key)
 
 
 def _particle_online(spark: SparkSession, folder: str) -> tuple[TargetLoad, ParquetBatchStore, OnlineLoad]:

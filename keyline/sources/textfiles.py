@@ -43,3 +43,25 @@ def read_lines(spark: SparkSession, path: str | list[str], number_across_files:
         (F.col("_offset") + F.col("_mid") - F.col("_mid0") + 1).cast("long").alias("line_no"),
         "line",
     )
+
+
+def scan_text(
+    spark: SparkSession, path: str | list[str], sep: str = ",", reader: str = "NIO"
+) -> DataFrame:
+    """``file_name, line_no, line, fields`` of every kept line of delimited text files.
+
+    ``reader`` is ``"NIO"`` (empty interior fields kept, trailing ones
+    dropped, blank lines skipped) or ``"MappedFile"`` (separator runs count
+    as one).  The separator is one literal character.
+    """
+    from keyline.operators.scan import records
+
+    if len(sep) != 1:
+        raise ValueError("the separator must be exactly one character")
+    if reader not in ("NIO", "MappedFile"):
+        raise ValueError("reader must be 'NIO' or 'MappedFile'")
+    lines = read_lines(spark, path)
+    files = lines.select("file_name").distinct().select(
+        "file_name", F.lit(sep).alias("sep"), F.lit(reader).alias("reader")
+    )
+    return records(lines, files).select("file_name", "line_no", "line", "fields")

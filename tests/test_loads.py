@@ -16,7 +16,8 @@ from keyline.operators.convert import typed_records
 from keyline.operators.sinks import ParquetBatchStore, render_delimited, write_batched, write_sorted_files
 from keyline.plans.incremental import replay
 from keyline.plans.context import TargetLoad
-from keyline.plans.offline import LoadRejected, bulk_convert, resolve_partitioned
+from keyline.operators.convert import LoadRejected
+from keyline.plans.offline import bulk_convert, resolve_partitioned
 from keyline.session import scratch_path
 from keyline.sources.landing import Landing
 from keyline.sources.tables import KeyedTable
@@ -196,8 +197,6 @@ def test_batches_are_bounded_and_complete(spark):
     assert sum(r.rows for r in receipts) == 5000
     back = store.read(spark)
     assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
-    owners = back.withColumn("p", F.spark_partition_id())
-    del owners
     files = glob.glob(f"{store.root}/*.parquet")
     owner = {}
     for f in files:
