@@ -60,15 +60,20 @@ def write_sorted_files(
     path: str,
     num_partitions: int | None = None,
     partitioned: bool = False,
+    ordered: bool = False,
 ) -> None:
     """Write ``df`` (already one row per key) as key-grouped, key-sorted Parquet files.
 
     ``partitioned`` says that every partition of ``df`` already holds whole
     partition keys (it comes out of an exchange on the partition key), so
-    only the sort within partitions is added.
+    only the sort within partitions is added.  ``ordered`` says that the
+    rows are also already sorted by primary key within partitions (they
+    come out of the key-resolution window), so no sort is added at all.
     """
     out = conform(df, spec)
-    if partitioned:
+    if partitioned and ordered:
+        pass
+    elif partitioned:
         out = out.sortWithinPartitions(*spec.primary_key)
     else:
         out = sorted_by_key(out, spec, num_partitions)

@@ -65,7 +65,10 @@ def bulk_convert(
     resolved = resolve_partitioned(valid, spec, names)
     existing = table.read()
     if existing is None:
-        table.commit(resolved, note="bulk load", partitioned=True)
+        # The window leaves rows sorted by primary key (float keys compared
+        # as Spark compares them: -0.0 equals 0.0, NaN last), so the table
+        # files need no second sort.
+        table.commit(resolved, note="bulk load", partitioned=True, ordered=True)
         return table
     # Both sides are hash-partitioned on the partition key, which satisfies
     # the join's distribution on the primary key: the full outer merge adds

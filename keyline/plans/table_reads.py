@@ -1,9 +1,9 @@
 """Reads of the stored particle table, as a keyed store would serve them.
 
 Partition-key and clustering-key reads are filters that reach the Parquet
-scan as pushed predicates; per-partition summaries are hash aggregates
-with a map-side partial step, so a very large partition key costs one row
-per task before the shuffle.
+scan as pushed predicates; per-partition summaries are aggregates with a
+map-side partial step, so a very large partition key costs one row per
+task before the shuffle.
 """
 
 from __future__ import annotations
@@ -33,9 +33,9 @@ def particle_table(spark: SparkSession, folder: str) -> DataFrame:
 def latest_per_partition(table: DataFrame, partition_key: str, clustering_key: str) -> DataFrame:
     """Row with the greatest clustering value per partition key (NaN greatest).
 
-    ``max_by`` on the fixed-width clustering value runs as a hash aggregate
-    over a struct of the row; the partial aggregate keeps one row per key
-    and task, so a hot partition key is reduced before the shuffle.
+    ``max_by`` over a struct of the row runs as a sort aggregate with a
+    partial step: each task keeps one row per key before the shuffle, so a
+    hot partition key is reduced map-side.
     """
     cols = table.columns
     row = F.struct(*[F.col(c) for c in cols])
@@ -67,18 +67,19 @@ def largest_partitions(spark: SparkSession, folder: str, top: int = 10) -> DataF
 
     Counts are aggregated first (one row per particle), so the global
     ranking window sees only the per-particle counts, cut to the top rows
-    by a group limit before the single-partition ranking.
+    by a group limit in every task before the single-partition ranking.
+    The table's row count is a scalar taken from Parquet metadata.
     """
     t = particle_table(spark, folder)
     sizes = t.groupBy("part_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = t.agg(F.count(F.lit(1)).alias("total"))
+    total = t.count()
     w = Window.orderBy(F.col("n_rows").desc(), F.col("part_id").asc())
     ranked = sizes.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-    return ranked.crossJoin(total).select(
+    return ranked.select(
         F.col("rank").cast("int"),
         "part_id",
         "n_rows",
-        (F.col("n_rows") / F.col("total")).alias("share"),
+        (F.col("n_rows") / F.lit(total)).alias("share"),
     )
 
 

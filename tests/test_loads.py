@@ -188,6 +188,26 @@ def test_sorted_files_group_each_key_once(spark):
     assert spark.read.parquet(path).count() == 2000
 
 
+def test_bulk_load_files_are_grouped_and_sorted(spark):
+    table = _random_table(spark, 3000)
+    spec = TableSpec.of("t.particle", table.schema, ["part_id"], ["time"])
+    path = scratch_path(spark, "render")
+    render_delimited(table, ",").write.text(path)
+    lines = read_lines(spark, path)
+    files = lines.select("file_name").distinct().crossJoin(_files(spark, ["x"], spec.columns).drop("file_name"))
+    root = scratch_path(spark, "tables")
+    t = bulk_convert(lines, files, spec, spec.columns, root)
+    folder = _local(f"{t.path}/{t.current()[1]}")
+    owner = {}
+    for f in glob.glob(f"{folder}/*.parquet"):
+        d = pq.read_table(f).to_pydict()
+        keys = list(zip(d["part_id"], d["time"]))
+        assert keys == sorted(keys)
+        for pid in set(d["part_id"]):
+            assert owner.setdefault(pid, f) == f
+    assert sum(1 for _ in owner) == table.select("part_id").distinct().count()
+
+
 def test_batches_are_bounded_and_complete(spark):
     table = _random_table(spark, 5000)
     spec = TableSpec.of("t.particle", table.schema, ["part_id"], ["time"])
