@@ -169,7 +169,14 @@ class _ParquetBatchWriter:
         pass
 
 
-def _send_batches(open_writer: WriterFactory, batch_size: int):
+def send_batches(open_writer: WriterFactory, batch_size: int):
+    """The per-task body of a batched store write, for ``mapInArrow``.
+
+    Opens one writer for the task, cuts the incoming Arrow batches into
+    slices of ``batch_size`` rows (carrying the remainder over), flushes
+    the last partial slice, and yields one receipt per slice written.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ctx = TaskContext.get()
         partition = ctx.partitionId() if ctx else 0
@@ -234,6 +241,6 @@ def write_batched(
     ship_package(spark)
     path = receipts_path or scratch_path(spark, "receipts")
     ordered = sorted_by_key(conform(df, spec), spec, parallelism)
-    receipts = ordered.mapInArrow(_send_batches(open_writer, batch_size), RECEIPT_SCHEMA)
+    receipts = ordered.mapInArrow(send_batches(open_writer, batch_size), RECEIPT_SCHEMA)
     receipts.write.mode("errorifexists").parquet(path)
     return spark.read.schema(RECEIPT_SCHEMA).parquet(path)

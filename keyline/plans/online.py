@@ -21,7 +21,7 @@ from keyline.operators.sinks import (
     RECEIPT_SCHEMA,
     ParquetBatchStore,
     WriterFactory,
-    _send_batches,
+    send_batches,
     conform,
 )
 from keyline.plans.context import PARTICLE, TargetLoad, landing
@@ -62,7 +62,7 @@ def send_resolved(
     ship_package(spark)
     path = receipts_path or scratch_path(spark, "receipts")
     rows = conform(resolved, spec).sortWithinPartitions(*spec.primary_key)
-    rows.mapInArrow(_send_batches(open_writer, batch_size), RECEIPT_SCHEMA).write.mode(
+    rows.mapInArrow(send_batches(open_writer, batch_size), RECEIPT_SCHEMA).write.mode(
         "errorifexists"
     ).parquet(path)
     return spark.read.schema(RECEIPT_SCHEMA).parquet(path)
