@@ -8,6 +8,7 @@ each of them as a whole.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -33,12 +34,15 @@ def checked_files(land: Landing) -> DataFrame:
 
     The result is file-level (one row per landed file) and is read by every
     planning step of a job (spec columns, bound names, broadcast size
-    check), so it is cached once per landing zone.
+    check), so it is cached for as long as the landing zone object lives.
+    When that object is released the cache is dropped; frames built on it
+    stay valid and recompute the manifest if they run later.
     """
     cached = getattr(land, "_checked", None)
     if cached is None:
         cached = checked_manifest(land.manifest(), target_specs(land.catalog)).cache()
         land._checked = cached
+        weakref.finalize(land, cached.unpersist)
     return cached
 
 
