@@ -20,8 +20,8 @@ from keyline.operators.convert import LoadRejected
 from keyline.plans.offline import bulk_convert, resolve_partitioned
 from keyline.session import scratch_path
 from keyline.sources.landing import Landing
-from keyline.sources.tables import KeyedTable
-from keyline.sources.textfiles import read_lines
+from keyline.sources.tables import KeyedTable, write_sorted_table
+from keyline.sources.textfiles import read_lines, scan_text
 from keyline.spec import TableSpec
 
 LINES = "file_name string, line_no bigint, line string"
@@ -309,3 +309,28 @@ def test_delete_by_partition_key_keeps_null_keys(spark):
     keys = spark.createDataFrame([(2,), (2,), (None,), (9,)], "k bigint")
     out = keyed.delete_by_key(df, keys, ["k"]).collect()
     assert sorted(map(repr, out)) == sorted(map(repr, [df.collect()[0], df.collect()[1]]))
+
+
+def test_scan_text_files(spark):
+    path = _local(scratch_path(spark, "text"))
+    os.makedirs(path)
+    # Made-up dump for the test: a header, a CRLF line, a blank line, trailing and repeated separators.
+    with open(f"{path}/dump.txt", "w", newline="") as fh:
+        fh.write("time|part_id\r\n0.5|11||\n\n  \n|12|\n")
+    rows = sorted((r.line_no, r.fields) for r in scan_text(spark, path, "|").collect())
+    assert rows == [(1, ["time", "part_id"]), (2, ["0.5", "11"]), (5, ["", "12"])]
+    collapsed = sorted((r.line_no, r.fields) for r in scan_text(spark, path, "|", "MappedFile").collect())
+    assert collapsed == [(1, ["time", "part_id"]), (2, ["0.5", "11"]), (4, ["  "]), (5, ["12"])]
+    with pytest.raises(ValueError):
+        scan_text(spark, path, "||")
+
+
+def test_write_sorted_table_versions(spark):
+    table = _random_table(spark, 500)
+    spec = TableSpec.of("t.particle", table.schema, ["part_id"], ["time"])
+    root = scratch_path(spark, "tables")
+    first = write_sorted_table(table.limit(100), spec, root)
+    second = write_sorted_table(table, spec, root)
+    assert first.path == second.path and second.current()[0] == 2
+    back = second.read()
+    assert back.columns == spec.columns and back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
