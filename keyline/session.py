@@ -43,6 +43,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/keyline-{purpose}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    Cuts the lineage with files that every executor can read, so neither a lost
+    executor nor a second use of the frame repeats the work before it.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the rows against ``max_rows``.
 
