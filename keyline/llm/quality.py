@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,3 +153,15 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     schema = f"{MEASURES}, base_failed boolean, kept boolean, failed_rule string"
     names = [c.split()[0] for c in schema.split(", ")]
     return docs.select("doc_id", "text").mapInPandas(run, schema)
+
+
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The documents that no rule rejects, with all their columns, in one pass."""
+    order = plan_cascade(docs, rules)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            texts = (measure(t) for t in b.column("text").to_pylist())
+            yield b.filter(pa.array([not base_failed(t) and not any(r(t) for r in order) for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

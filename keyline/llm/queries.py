@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keyline.llm import licenses, quality, secret_scan, warc
+from keyline.llm import byte_bpe, decontaminate, licenses, quality, repeats, secret_scan, simhash, warc
 from keyline.session import scratch_path
 
 
@@ -34,3 +37,35 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     return quality.judge(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold, as they are or with a few edits."""
+    return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents by their SimHash."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write the ids of all documents as token files and read them back."""
+    from keyline.llm import token_files as files
+
+    path = scratch_path(spark, "tokens")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    written = files.write_token_files(_table(spark, folder, "documents"), path, tokenizer, end_id)
+    return files.read_token_files(written, path)
+
+
+def byte_bpe_digests(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Encode all documents by byte-level BPE, decode them and sum up both sides."""
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return byte_bpe.round_trip(_table(spark, folder, "documents"), ranks)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing long repeated strings leaves of every document."""
+    kept = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
