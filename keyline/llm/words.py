@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words whose ids an encoder remembers, and characters that it encodes at once.
-KNOWN_WORDS, CHUNK_CHARS = 500_000, 16_000_000
+KNOWN_WORDS, CHUNK_CHARS = 400_000, 4_000_000
 
 
 class WordEncoder(dict):
