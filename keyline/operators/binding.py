@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyline.session import broadcast_if_small
 
 READERS = ("NIO", "MappedFile")
 MODES = ("insert", "update", "delete")
@@ -70,15 +69,13 @@ def checked_manifest(manifest: DataFrame, specs: DataFrame) -> DataFrame:
     manifest columns the result carries ``spec_columns``, ``types``,
     ``partition_key``, ``clustering_key`` and ``loadable`` of the target.
     """
-    spec_side = broadcast_if_small(
-        specs.select(
-            "target",
-            F.col("columns").alias("spec_columns"),
-            "types",
-            "partition_key",
-            "clustering_key",
-            "loadable",
-        )
+    spec_side = specs.select(
+        "target",
+        F.col("columns").alias("spec_columns"),
+        "types",
+        "partition_key",
+        "clustering_key",
+        "loadable",
     )
     joined = manifest.join(spec_side, "target", "left")
     reason = F.lit(None).cast("string")

@@ -137,7 +137,7 @@ def fail_on_rejects(typed: DataFrame) -> None:
     The check is a filtered scan that stops at the first reject (``limit``),
     run before anything is written.
     """
-    bad = validate_rows(typed).select("file_name", "line_no", "reason", "column").limit(1).collect()
+    bad = typed.where(~F.col("valid")).select("file_name", "line_no", "reason", "column").limit(1).collect()
     if bad:
         r = bad[0]
         raise LoadRejected(

@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyline.session import broadcast_if_small
 
 ORDER = ("file_name", "line_no")
 
@@ -106,7 +105,6 @@ def delete_by_key(target: DataFrame, keys: DataFrame, key: Sequence[str]) -> Dat
     """Rows of ``target`` whose ``key`` (a full key or a key prefix) is not in ``keys``.
 
     Repeated delete keys act once, and keys matching no row are ignored.
-    The key set is broadcast when a count proves it small.
     """
-    ks = broadcast_if_small(keys.select(*key).dropna().distinct())
+    ks = keys.select(*key).dropna().distinct()
     return target.join(ks, list(key), "left_anti").select(*target.columns)

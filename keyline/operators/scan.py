@@ -26,7 +26,6 @@ from keyline.functions.text import (
     split_delimited,
     strip_final_cr,
 )
-from keyline.session import broadcast_if_small
 
 COLLAPSING = "MappedFile"
 
@@ -39,10 +38,10 @@ def collapsing(reader: Column) -> Column:
 def attach_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of the files listed in ``files`` (an inner join on ``file_name``).
 
-    ``files`` is file-level (one row per file), so it is broadcast when its
-    row count is under the bound and shuffle-joined otherwise.
+    ``files`` is file-level (one row per file); the planner broadcasts it while
+    it is small.
     """
-    return lines.join(broadcast_if_small(files), "file_name")
+    return lines.join(files, "file_name")
 
 
 def kept(text: Column, sep: Column, collapse: Column) -> Column:

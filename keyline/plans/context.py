@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from keyline.operators.binding import checked_manifest
 from keyline.operators.convert import typed_records
 from keyline.sources.landing import Landing
-from keyline.spec import MAX_SPEC_COLUMNS, TableSpec, load_spec, target_specs
+from keyline.spec import TableSpec, load_spec, target_specs
 
 PARTICLE = "sim.particle"
 PARTICLE_INFO = "sim.particle_info"
@@ -54,8 +54,8 @@ def bound_names(files: DataFrame, spec: TableSpec) -> list[str]:
     names = {
         r[0]
         for r in files.select(F.explode("columns").alias("c"))
+        .where(F.col("c").isin(spec.columns))
         .distinct()
-        .limit(MAX_SPEC_COLUMNS + 1)
         .collect()
     }
     return [c for c in spec.columns if c in names]
@@ -94,8 +94,8 @@ class TargetLoad:
 
     @cached_property
     def names(self) -> list[str]:
-        """Declared columns bound by at least one passing file."""
-        return bound_names(self.passing, self.spec)
+        """Declared columns bound by at least one passing file; all of them where no file passes."""
+        return bound_names(self.passing, self.spec) or list(self.spec.columns)
 
     @cached_property
     def key_names(self) -> list[str]:

@@ -23,15 +23,15 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.operators import keyed
 from keyline.operators.convert import POS_PREFIX
 from keyline.plans.context import PARTICLE, TargetLoad, checked_files, landing
-from keyline.plans.offline import resolve_partitioned
 from keyline.plans.runs import pending
-from keyline.session import broadcast_if_small, scratch_path
+from keyline.session import scratch_path
 from keyline.sources.landing import Landing
 from keyline.sources.tables import KeyedTable
 from keyline.spec import TableSpec
@@ -120,7 +120,7 @@ def replay(table: DataFrame, t: TargetLoad) -> DataFrame:
     )
     dels = [F.col("_dk")]
     for prefix, name, d in prefix_deletes:
-        joined = joined.join(broadcast_if_small(d), prefix, "left")
+        joined = joined.join(d, prefix, "left")
         dels.append(F.col(name))
     deleted = F.greatest(*dels, F.lit(None).cast(ev.schema["_seq"].dataType))
     joined = joined.withColumn("_d", deleted)
@@ -188,7 +188,9 @@ def restart_after_stop(
         table.commit(stored_table(spark, folder, t0.spec), note="initial copy")
     try:
         own_log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         own_log = spark.createDataFrame([], LOG_SCHEMA)
     log = land.load_log.select(*own_log.columns).unionByName(own_log)
     todo = pending(land.manifest(), log).select("file_name")
@@ -219,7 +221,8 @@ def verify_loaded_table(spark: SparkSession, folder: str) -> DataFrame:
     files = checked_files(land).join(committed, "file_name", "left_semi")
     t = TargetLoad(land, PARTICLE, ("insert",), files=files)
     key = t.spec.primary_key
-    expected = resolve_partitioned(t.valid(), t.spec, t.names)
+    valid = t.valid().select(*t.names, "file_name", "line_no")
+    expected = keyed.last_per_key(valid, key).select(*t.names)
     stored = stored_table(spark, folder, t.spec).select(
         *[F.col(c).alias(f"_s_{c}") for c in t.names], F.lit(True).alias("_found")
     )

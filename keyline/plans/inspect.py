@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from keyline.operators import binding, scan
 from keyline.plans.context import landing
-from keyline.session import broadcast_if_small
 from keyline.spec import target_specs as specs_of
 
 
@@ -79,7 +78,7 @@ def unlisted_files(spark: SparkSession, folder: str) -> DataFrame:
     per_file = land.lines.groupBy("file_name").agg(
         F.count_distinct("line_no").alias("n_lines"), F.max("line_no").alias("max_line")
     )
-    listed = broadcast_if_small(land.manifest().select("file_name"))
+    listed = land.manifest().select("file_name")
     return per_file.join(listed, "file_name", "left_anti")
 
 
@@ -110,7 +109,7 @@ def resent_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     land = landing(spark, folder)
     files = land.manifest().select("file_name", "landed_at")
-    lines = land.lines.join(broadcast_if_small(files.select("file_name")), "file_name").select(
+    lines = land.lines.join(files.select("file_name"), "file_name").select(
         "file_name", "line_no", "line"
     ).distinct()
     prints = lines.groupBy("file_name").agg(
@@ -122,8 +121,8 @@ def resent_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     members = prints.join(groups, fp).select("file_name", "rep", "n_lines")
     others = members.where(F.col("file_name") != F.col("rep"))
-    mine = lines.join(broadcast_if_small(others.select("file_name", "rep")), "file_name")
-    reps = broadcast_if_small(others.select(F.col("rep").alias("file_name")).distinct())
+    mine = lines.join(others.select("file_name", "rep"), "file_name")
+    reps = others.select(F.col("rep").alias("file_name")).distinct()
     theirs = lines.join(reps, "file_name").select(
         F.col("file_name").alias("rep"), "line_no", F.col("line").alias("rep_line")
     )

@@ -10,6 +10,7 @@ the table files share one exchange and one sort.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,14 +71,9 @@ def bulk_convert(
         # files need no second sort.
         table.commit(resolved, note="bulk load", partitioned=True, ordered=True)
         return table
-    # Both sides are hash-partitioned on the partition key, which satisfies
-    # the join's distribution on the primary key: the full outer merge adds
-    # no exchange, and each output partition still holds whole partition keys.
-    pk = list(spec.partition_key)
-    merged = keyed.merge_columns(
-        existing.repartition(*pk), resolved, spec.primary_key, list(names), spec.columns
-    )
-    table.commit(merged, note="bulk load into existing table", partitioned=True)
+    # The merge is partitioned by the full key, so the write groups it by partition key again.
+    merged = keyed.merge_columns(existing, resolved, spec.primary_key, list(names), spec.columns)
+    table.commit(merged, note="bulk load into existing table")
     return table
 
 
@@ -86,10 +82,14 @@ def _particle_inserts(spark: SparkSession, folder: str) -> TargetLoad:
 
 
 def bulk_convert_particles(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """All passing trajectory insert files into a fresh particle table, read back."""
+    """All passing trajectory insert files into the particle table, read back.
+
+    Rejected lines go to a new folder under ``<root>/rejects``.
+    """
     t = _particle_inserts(spark, folder)
     root = root or scratch_path(spark, "tables")
-    return bulk_convert(t.land.lines, t.passing, t.spec, t.names, root).read()
+    rejects = f"{root}/rejects/load={uuid.uuid4().hex}"
+    return bulk_convert(t.land.lines, t.passing, t.spec, t.names, root, rejects_path=rejects).read()
 
 
 def validate_or_fail(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

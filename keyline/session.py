@@ -1,4 +1,4 @@
-"""Session-level helpers: scratch folders and size-checked broadcasts.
+"""Session-level helpers: scratch folders, materialized frames and shipped code.
 
 Every folder the library writes on its own account (rendered text, table
 versions, store batches, receipts) lives under the folder the cluster names in
@@ -13,12 +13,6 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-#: Row bound under which a file-level or catalog table is broadcast.  The
-#: bound is checked with a count before the hint is given; beyond it the
-#: planner keeps a shuffle join.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,17 +48,6 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows against ``max_rows``.
-
-    Used for file-level tables (one row per landed file or per target), which
-    are small next to the lines but still grow with the data.  Above the
-    bound the frame is returned unchanged and Catalyst/AQE choose the join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def spread_partitions(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when its scan has fewer splits.
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyline.session import broadcast_if_small
 
 
 def read_lines(spark: SparkSession, path: str | list[str], number_across_files: bool = False) -> DataFrame:
@@ -38,7 +37,7 @@ def read_lines(spark: SparkSession, path: str | list[str], number_across_files:
         Window.unboundedPreceding, -1
     )
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return raw.join(broadcast_if_small(offsets.select("file_name", "_block", "_mid0", "_offset")), ["file_name", "_block"]).select(
+    return raw.join(offsets.select("file_name", "_block", "_mid0", "_offset"), ["file_name", "_block"]).select(
         "file_name",
         (F.col("_offset") + F.col("_mid") - F.col("_mid0") + 1).cast("long").alias("line_no"),
         "line",

@@ -6,10 +6,11 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from keyline.operators.convert import validate_rows
 from keyline.plans.context import TargetLoad
-from keyline.plans.offline import resolve_partitioned
+from keyline.plans.offline import bulk_convert, resolve_partitioned
 from keyline.session import scratch_path
 from keyline.sources.landing import Landing
 from keyline.streaming import continuous as cs
@@ -114,3 +115,43 @@ def test_latest_state_prefers_greatest_time(spark, land):
     got = {r.part_id: (r.time, r.family) for r in cs.read_latest_state(spark, root, arriving.names, "part_id", "time").collect()}
     assert got[1] == (0.5, 3) and got[2] == (0.5, 5) and got[4] == (0.25, 2) and got[6] == (1.0, 4)
     assert 3 not in got and 5 not in got
+
+
+def test_two_streams_share_a_root_and_a_compaction(spark, land):
+    arriving = cs.ArrivingFiles(land, "sim.particle", ("insert",))
+    root, store = scratch_path(spark, "stream"), _local(scratch_path(spark, "store"))
+    for i, names in enumerate((["a.csv", "b.csv"], ["c.dat", "d.csv"])):
+        folder = _local(scratch_path(spark, "arrivals"))
+        _deliver(folder, names, 0)
+        # A new checkpoint each time: both streams count their batches from 0.
+        cs.start_keyed_load(cs.read_lines_stream(spark, folder), arriving, root, scratch_path(spark, "checkpoint")).awaitTermination()
+        cs.start_store_writer(cs.read_lines_stream(spark, folder), arriving, store, scratch_path(spark, "checkpoint")).awaitTermination()
+        if i == 0:
+            before = _rows(cs.read_keyed(spark, root, arriving.spec))
+            cs.compact(spark, root, arriving.spec)
+            assert _rows(cs.read_keyed(spark, root, arriving.spec)) == before
+    t = TargetLoad(land, "sim.particle", ("insert",))
+    expected = _rows(resolve_partitioned(t.valid(), t.spec, t.names))
+    assert _rows(cs.read_keyed(spark, root, arriving.spec).select(*t.names)) == expected
+    assert _rows(cs.read_store(spark, store, arriving.spec).select(*t.names)) == expected
+    assert _rows(cs.read_rejects(spark, root)) == _rows(validate_rows(t.typed()))
+
+
+def test_a_second_load_keeps_each_partition_key_in_one_file(spark, land):
+    t = TargetLoad(land, "sim.particle", ("insert",))
+    root = scratch_path(spark, "tables")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for _ in range(2):
+            table = bulk_convert(land.lines, t.passing, t.spec, t.names, root)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = table.read().groupBy("part_id").agg(F.count_distinct("_metadata.file_path").alias("n"))
+    assert {r["n"] for r in files.collect()} == {1}
+
+
+def test_no_passing_file_gives_an_empty_table(spark, land):
+    none = Landing(lines=land.lines, files=land.files.where("false"), catalog=land.catalog)
+    t = TargetLoad(none, "sim.particle", ("insert",))
+    table = bulk_convert(none.lines, t.passing, t.spec, t.names, scratch_path(spark, "tables")).read()
+    assert table.columns == ["part_id", "time", "family"] and not table.collect()
