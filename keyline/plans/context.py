@@ -33,14 +33,15 @@ def checked_files(land: Landing) -> DataFrame:
     """Every distinct landed file with its binding verdict (``ok``, ``reason``).
 
     The result is file-level (one row per landed file) and is read by every
-    planning step of a job (spec columns, bound names, broadcast size
-    check), so it is cached for as long as the landing zone object lives.
+    planning step of a job (spec columns, bound names, joins with the
+    lines), so it is cached for as long as the landing zone object lives.
     When that object is released the cache is dropped; frames built on it
     stay valid and recompute the manifest if they run later.
     """
     cached = getattr(land, "_checked", None)
     if cached is None:
         cached = checked_manifest(land.manifest(), target_specs(land.catalog)).cache()
+        cached.count()  # fills the cache, so that the planner knows its size in every join
         land._checked = cached
         weakref.finalize(land, cached.unpersist)
     return cached

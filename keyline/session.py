@@ -13,6 +13,11 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+#: File notices up to this number are broadcast to the scan of their lines.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,6 +53,15 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only after counting the rows against ``max_rows``.
+
+    For file notices, which are small next to the lines but grow with them.
+    Beyond the bound the frame is returned unchanged and the planner chooses.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def spread_partitions(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when its scan has fewer splits.
 
