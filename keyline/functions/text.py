@@ -30,12 +30,15 @@ def is_blank(text: Column) -> Column:
     return text.rlike(r"^[\x00-\x20]*\z")
 
 
-def split_delimited(text: Column, sep: Column) -> Column:
+def split_delimited(text: Column, sep: Column, keep_trailing_empty: bool = False) -> Column:
     """Java ``String.split`` semantics: all tokens, trailing empty ones dropped.
 
     Leading and interior empty tokens are kept as ``''``.  A line made only
-    of separators gives an empty array.
+    of separators gives an empty array.  With ``keep_trailing_empty`` every
+    separator parts two tokens.
     """
+    if keep_trailing_empty:
+        return F.split(text, literal_pattern(sep), -1)
     trimmed = F.rtrim(text, sep)
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, literal_pattern(sep), -1)

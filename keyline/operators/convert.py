@@ -59,7 +59,8 @@ def typed_records(
     columns to carry.  ``names`` are the target columns to produce (default:
     every declared column).  Adds, per name, ``_tok_<name>`` (text) and
     ``<name>`` (typed, null when unbound or not converting), plus
-    ``reason`` (``width``/``convert``/null), ``column`` and ``valid``.
+    ``reason`` (``encoding`` for a line that is not UTF-8, ``width``,
+    ``convert`` or null), ``column`` and ``valid``.
     """
     names = list(names or spec.columns)
     for name in names:
@@ -77,11 +78,14 @@ def typed_records(
         F.lit(None).cast("int"),
     )
     recs = recs.withColumn("_first_bad", first_bad)
-    reason = F.when(~F.col("_width_ok"), F.lit("width")).when(
-        F.col("_first_bad").isNotNull(), F.lit("convert")
+    readable = F.is_valid_utf8("line")
+    reason = (
+        F.when(~readable, F.lit("encoding"))
+        .when(~F.col("_width_ok"), F.lit("width"))
+        .when(F.col("_first_bad").isNotNull(), F.lit("convert"))
     )
     column = F.when(
-        F.col("_width_ok") & F.col("_first_bad").isNotNull(),
+        readable & F.col("_width_ok") & F.col("_first_bad").isNotNull(),
         F.element_at(F.col("columns"), F.col("_first_bad") + 1),
     )
     # ``valid`` carries a nondeterministic term that is always true
@@ -109,6 +113,13 @@ def bind_columns(
     )
 
 
+def with_constants(typed: DataFrame, spec: TableSpec, constants: dict[str, object]) -> DataFrame:
+    """Typed records with the same value in a declared column of every record."""
+    if bound := set(constants) & set(typed.columns):
+        raise ValueError(f"both bound and constant: {', '.join(sorted(bound))}")
+    return typed.withColumns({c: F.lit(v).cast(spec.dtype(c)) for c, v in constants.items()})
+
+
 def convert_types(typed: DataFrame, names: Sequence[str]) -> DataFrame:
     """``file_name, line_no`` and each column converted, for right-width records."""
     return typed.where(F.col("_width_ok")).select("file_name", "line_no", *names)

@@ -55,24 +55,26 @@ def kept(text: Column, sep: Column, collapse: Column) -> Column:
     return F.when(collapse, F.btrim(text, sep) != "").otherwise(~is_blank(text))
 
 
-def split_fields(text: Column, sep: Column, collapse: Column) -> Column:
+def split_fields(text: Column, sep: Column, collapse: Column, keep_trailing_empty: bool = False) -> Column:
     """Fields of an already CR-stripped, kept line."""
-    return F.when(collapse, split_collapsed(text, sep)).otherwise(split_delimited(text, sep))
+    return F.when(collapse, split_collapsed(text, sep)).otherwise(split_delimited(text, sep, keep_trailing_empty))
 
 
-def records(lines: DataFrame, files: DataFrame, reader: str | None = None) -> DataFrame:
+def records(
+    lines: DataFrame, files: DataFrame, reader: str | None = None, keep_trailing_empty: bool = False
+) -> DataFrame:
     """Kept records of the listed files, split by each file's reader.
 
     ``files`` needs ``file_name``, ``sep`` and ``reader``; its other columns
     are carried along.  ``reader`` forces one reader for every file
-    (``"MappedFile"`` or ``"NIO"``).  Adds ``fields`` and keeps ``line``
-    exactly as stored.
+    (``"MappedFile"`` or ``"NIO"``); ``keep_trailing_empty`` is for the
+    default one.  Adds ``fields`` and keeps ``line`` exactly as stored.
     """
     joined = attach_files(lines, files)
     collapse = collapsing(F.lit(reader) if reader else F.col("reader"))
     text = strip_final_cr(F.col("line"))
     return joined.where(kept(text, F.col("sep"), collapse)).withColumn(
-        "fields", split_fields(text, F.col("sep"), collapse)
+        "fields", split_fields(text, F.col("sep"), collapse, keep_trailing_empty)
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.operators import keyed
-from keyline.operators.convert import split_valid, typed_records
+from keyline.operators.convert import split_valid, typed_records, with_constants
 from keyline.operators.sinks import conform, render_delimited
 from keyline.plans.context import PARTICLE, PARTICLE_INFO, TargetLoad, landing
 from keyline.session import scratch_path
@@ -26,15 +26,18 @@ from keyline.sources.textfiles import read_lines
 from keyline.spec import TableSpec, load_spec
 
 
-def resolve_partitioned(valid: DataFrame, spec: TableSpec, names: Sequence[str]) -> DataFrame:
+def resolve_partitioned(
+    valid: DataFrame, spec: TableSpec, names: Sequence[str], parallelism: int | None = None
+) -> DataFrame:
     """Last valid line per primary key, hash-partitioned by partition key.
 
     The exchange on the partition key also satisfies the window over the
     primary key, so the rows come out grouped by partition key and sorted
-    by primary key with a single shuffle and a single sort.
+    by primary key with a single shuffle and a single sort.  ``parallelism``
+    sets the number of partitions.
     """
     cols = list(dict.fromkeys([*names, "file_name", "line_no"]))
-    parts = valid.select(*cols).repartition(*spec.partition_key)
+    parts = valid.select(*cols).repartition(*([parallelism] if parallelism else []), *spec.partition_key)
     return keyed.last_per_key(parts, spec.primary_key).select(*names)
 
 
@@ -47,6 +50,7 @@ def bulk_convert(
     on_error: str = "reject",
     reader: str | None = None,
     rejects_path: str | None = None,
+    constants: dict[str, object] | None = None,
 ) -> KeyedTable:
     """Load the files' valid lines into the keyed table under ``root``.
 
@@ -56,9 +60,12 @@ def bulk_convert(
     ``"reject"`` invalid lines are left out (and written to
     ``rejects_path`` when given).  An existing table keeps its rows and
     unbound columns: a key in both takes the loaded bound columns.  The new
-    version is committed only once complete.
+    version is committed only once complete.  ``constants`` gives columns that no
+    field is bound to one value in every loaded row.
     """
-    typed = typed_records(lines, files, spec, names, reader=reader)
+    constants = constants or {}
+    typed = with_constants(typed_records(lines, files, spec, names, reader=reader), spec, constants)
+    names = [*names, *constants]
     valid, rejects = split_valid(typed, on_error)
     if rejects_path:
         rejects.write.mode("errorifexists").parquet(rejects_path)

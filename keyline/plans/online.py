@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyline.operators.convert import typed_records
+from keyline.operators.convert import split_valid, typed_records, with_constants
 from keyline.operators.metrics import load_metrics
 from keyline.operators.sinks import (
     RECEIPT_SCHEMA,
@@ -77,10 +77,19 @@ def load_delimited(
     batch_size: int = 1024,
     reader: str = COLLAPSING,
     receipts_path: str | None = None,
+    on_error: str = "reject",
+    parallelism: int | None = None,
+    constants: dict[str, object] | None = None,
 ) -> OnlineLoad:
-    """Load the files' valid lines into a keyed store; every valid key is written once."""
-    typed = typed_records(lines, files, spec, names, reader=reader)
-    resolved = resolve_partitioned(typed.where("valid"), spec, names)
+    """Load the files' valid lines into a keyed store; every valid key is written once.
+
+    ``parallelism`` is the number of writers; ``on_error`` and ``constants`` are
+    those of :func:`~keyline.plans.offline.bulk_convert`.
+    """
+    constants = constants or {}
+    typed = with_constants(typed_records(lines, files, spec, names, reader=reader), spec, constants)
+    valid, _ = split_valid(typed, on_error)
+    resolved = resolve_partitioned(valid, spec, [*names, *constants], parallelism)
     receipts = send_resolved(resolved, spec, open_writer, batch_size, receipts_path)
     return OnlineLoad(receipts, typed, spec.primary_key)
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-
 def read_lines(spark: SparkSession, path: str | list[str], number_across_files: bool = False) -> DataFrame:
     """``file_name, line_no, line`` for every line of the text files at ``path``.
 
@@ -44,23 +43,34 @@ def read_lines(spark: SparkSession, path: str | list[str], number_across_files:
     )
 
 
+def text_files(spark: SparkSession, path: str | list[str], sep: str = ",", reader: str = "NIO") -> DataFrame:
+    """``file_name, sep, reader`` of every text file at ``path``, from a listing: no file is read."""
+    if len(sep) != 1:
+        raise ValueError("the separator must be exactly one character")
+    if reader not in ("NIO", "MappedFile"):
+        raise ValueError("reader must be 'NIO' or 'MappedFile'")
+    listed = spark.read.format("binaryFile").load(path)
+    return listed.select(
+        F.col("_metadata.file_path").alias("file_name"), F.lit(sep).alias("sep"), F.lit(reader).alias("reader")
+    )
+
+
 def scan_text(
-    spark: SparkSession, path: str | list[str], sep: str = ",", reader: str = "NIO"
+    spark: SparkSession,
+    path: str | list[str],
+    sep: str = ",",
+    reader: str = "NIO",
+    keep_trailing_empty: bool = False,
 ) -> DataFrame:
     """``file_name, line_no, line, fields`` of every kept line of delimited text files.
 
     ``reader`` is ``"NIO"`` (empty interior fields kept, trailing ones
-    dropped, blank lines skipped) or ``"MappedFile"`` (separator runs count
-    as one).  The separator is one literal character.
+    dropped unless ``keep_trailing_empty``, blank lines skipped) or
+    ``"MappedFile"`` (separator runs count as one).  The separator is one
+    literal character.
     """
     from keyline.operators.scan import records
 
-    if len(sep) != 1:
-        raise ValueError("the separator must be exactly one character")
-    if reader not in ("NIO", "MappedFile"):
-        raise ValueError("reader must be 'NIO' or 'MappedFile'")
-    lines = read_lines(spark, path)
-    files = lines.select("file_name").distinct().select(
-        "file_name", F.lit(sep).alias("sep"), F.lit(reader).alias("reader")
-    )
-    return records(lines, files).select("file_name", "line_no", "line", "fields")
+    files = text_files(spark, path, sep, reader)
+    found = records(read_lines(spark, path), files, keep_trailing_empty=keep_trailing_empty)
+    return found.select("file_name", "line_no", "line", "fields")
