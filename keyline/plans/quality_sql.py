@@ -118,3 +118,11 @@ LOAD_RUN_SUMMARY_SQL = (
   coalesce(n.rows_rejected, 0) AS rows_rejected, coalesce(n.distinct_keys, 0) AS distinct_keys
 FROM checked c LEFT JOIN counts n USING (file_name)"""
 )
+
+LOAD_THROUGHPUT_SQL = f"""WITH counts AS ({LOAD_RUN_SUMMARY_SQL}),
+runs AS (SELECT *, (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS seconds FROM load_log WHERE status = 'committed')
+SELECT r.run_id, r.file_name, c.rows_read, c.rows_valid, c.rows_rejected, r.seconds,
+  CASE WHEN seconds > 0 THEN rows_read / seconds END AS read_per_s,
+  CASE WHEN seconds > 0 THEN rows_valid / seconds END AS valid_per_s,
+  CASE WHEN seconds > 0 THEN rows_rejected / seconds END AS rejected_per_s
+FROM runs r LEFT JOIN counts c USING (file_name)"""
