@@ -165,6 +165,31 @@ def replay_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return replay(stored_table(spark, folder, t.spec), t)
 
 
+def recorded_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The runs that loads recorded under ``root``."""
+    try:
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/load_log")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LOG_SCHEMA)
+
+
+def record_runs(root: str, files: DataFrame, started: dt.datetime, log: DataFrame) -> None:
+    """Add one run for each of ``files`` (``file_name, status``), finished now, to the log under ``root``.
+
+    Run ids follow the greatest one in ``log``.
+    """
+    last = log.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]
+    files.select(
+        (F.lit(last + 1) + F.monotonically_increasing_id()).cast("long").alias("run_id"),
+        "file_name",
+        F.lit(started).cast("timestamp_ntz").alias("started_at"),
+        F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("finished_at"),
+        "status",
+    ).write.mode("append").parquet(f"{root}/load_log")
+
+
 def restart_after_stop(
     spark: SparkSession,
     folder: str,
@@ -181,17 +206,11 @@ def restart_after_stop(
     """
     land = landing(spark, folder)
     root = root or scratch_path(spark, "tables")
-    log_path = f"{root}/load_log"
     t0 = _particle_files(land)
     table = KeyedTable(spark, root, t0.spec)
     if table.current() is None:
         table.commit(stored_table(spark, folder, t0.spec), note="initial copy")
-    try:
-        own_log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        own_log = spark.createDataFrame([], LOG_SCHEMA)
+    own_log = recorded_runs(spark, root)
     log = land.load_log.select(*own_log.columns).unionByName(own_log)
     todo = pending(land.manifest(), log).select("file_name")
     files = checked_files(land).join(todo, "file_name", "left_semi")
@@ -199,18 +218,7 @@ def restart_after_stop(
     started = dt.datetime.now()
     result = replay(table.read_or_empty(), t)
     table.commit(result, note="restart")
-    finished = dt.datetime.now()
-    base_id = log.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]
-    runs = t.passing.select("file_name").withColumn(
-        "run_id", F.lit(base_id + 1) + F.monotonically_increasing_id()
-    )
-    runs.select(
-        F.col("run_id").cast("long"),
-        "file_name",
-        F.lit(started).cast("timestamp_ntz").alias("started_at"),
-        F.lit(finished).cast("timestamp_ntz").alias("finished_at"),
-        F.lit("committed").alias("status"),
-    ).write.mode("append").parquet(log_path)
+    record_runs(root, t.passing.select("file_name", F.lit("committed").alias("status")), started, log)
     return table.read()
 
 
