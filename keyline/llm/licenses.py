@@ -1,7 +1,8 @@
 """Licence scans: whole texts looked up by the digest of their canonical form.
 
 The canonical form drops what does not change a licence: case, punctuation,
-white space, copyright lines and spellings that mean the same.  A unit of text
+white space, copyright lines, the names of holders in BSD texts, spellings that
+mean the same and the words that lead to a licence's name.  A unit of text
 is compared as a whole: the document, each of its paragraphs (between empty
 lines) and each of its lines.  Units and known texts meet in a hash join on the
 digest, so a licence is found only where a unit equals it entirely.
@@ -12,9 +13,14 @@ rows; repeated rows give repeated results; other columns are ignored.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyline.llm.license_texts import APACHE_2, GPL_2, GPL_3, MPL_2
+
 #: Spellings that licence texts use for one word or name.
 SPELLINGS = (
     ("licence", "license"),
@@ -26,6 +32,19 @@ SPELLINGS = (
     ("organisation", "organization"),
     ("whilst", "while"),
     ("per cent", "percent"),
+    ("https ", "http "),
+)
+
+#: What may stand before the name of a licence at the start of a unit, in canonical form.
+LEAD_IN = (
+    r"^(?:(?:this|the|these|all) (?:\p{L}+ ){1,4}?(?:is|are) )?(?:made available|available|distributed|licensed|provided|published|released)"
+    r" under (?:the terms (?:and conditions )?of )?(?:the |an? )?"
+)
+
+#: Where BSD texts name the holder, in canonical form but for line ends.
+HOLDER = (
+    r"(neither\s+the\s+names?\s+of|software\s+is\s+provided\s+by|in\s+no\s+event\s+shall)\s(?s:.{1,200}?)"
+    r"\s(nor\s+the\s+names\s+of|as\s+is|be\s+liable)(?=\s)"
 )
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -59,6 +78,58 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License."""
 
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _bsd_forms() -> list[tuple[str, str]]:
+    """BSD texts with and without the third clause, numbers, a title and a line that reserves all rights."""
+    first, last = _BSD.index("3. Neither"), _BSD.index("THIS SOFTWARE")
+    forms = []
+    for clauses, text in ((3, _BSD), (2, _BSD[:first] + _BSD[last:])):
+        titles = ("", f"BSD {clauses}-Clause License\n\n", f"The BSD {clauses}-Clause License\n\n", "BSD License\n\n")
+        for body in (text, re.sub(r"(?m)^\d\. ", "* ", text)):
+            forms += [(f"BSD-{clauses}-Clause", title + rights + body) for title in titles for rights in ("", "All rights reserved.\n\n")]
+    return forms
+
+
+def _long_forms() -> list[tuple[str, str]]:
+    """Long texts with and without the advice after their terms, and with the addresses of their editions."""
+    street = "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA"
+    older = GPL_2.replace(street, "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA")
+    texts = [
+        ("Apache-2.0", APACHE_2),
+        ("Apache-2.0", APACHE_2.replace("Copyright [yyyy] [name of copyright owner]", "")),
+        ("GPL-2.0-only", GPL_2),
+        ("GPL-2.0-only", older),
+        ("GPL-2.0-only", older.replace("GNU Lesser General", "GNU Library General")),
+        ("GPL-2.0-only", GPL_2.replace(street, "")),
+        ("GPL-3.0-only", GPL_3),
+        ("GPL-3.0-only", GPL_3.replace("licenses/why-not-lgpl", "philosophy/why-not-lgpl")),
+        ("MPL-2.0", MPL_2),
+    ]
+    end = "END OF TERMS AND CONDITIONS"
+    terms = [(name, text.partition(end)[0]) for name, text in texts if end in text]
+    return texts + terms + [(name, text + end) for name, text in terms]
+
+
 #: Licence texts and the notices that stand for them, by SPDX identifier.
 KNOWN = (
     ("MIT", _MIT),
@@ -83,7 +154,10 @@ KNOWN = (
     ("GPL-3.0-only", "Licensed under the GNU General Public License, Version 3."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0."),
     ("LicenseRef-proprietary", "All rights reserved."),
+    *_bsd_forms(),
+    *_long_forms(),
 )
 
 
@@ -93,13 +167,18 @@ def canonical(text: Column) -> Column:
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in SPELLINGS:
         text = F.replace(text, F.lit(spelling), F.lit(usual))
-    return text
+    return _once(text, lambda t: F.when(F.contains(t, F.lit("redistribution")), F.regexp_replace(t, HOLDER, "$1 holder $2")).otherwise(t))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def _units(text: Column) -> Column:
     """Digests of the whole text, its paragraphs and its lines, each as one line of words."""
-    parts = F.concat(F.array(text), F.split(text, r"\n[ \n]*\n"), F.split(text, r"\n"))
-    flat = F.transform(parts, lambda p: F.trim(F.regexp_replace(p, r" *\n[ \n]*", " ")))
+    parts = _once(text, lambda t: F.concat(F.array(t), F.split(t, r"\n[ \n]*\n"), F.split(t, r"\n")))
+    flat = F.transform(parts, lambda p: F.regexp_replace(F.trim(F.regexp_replace(p, r" *\n[ \n]*", " ")), LEAD_IN, "licensed under "))
     return F.transform(F.array_distinct(F.filter(flat, lambda p: p != "")), F.md5)
 
 
