@@ -13,16 +13,19 @@ Python once per batch, never per row.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyline.spec import TableSpec
 from keyline.session import scratch_path, ship_package
+from keyline.sources import storage
 
 RECEIPT_SCHEMA = "partition int, batch int, rows int"
 
@@ -116,53 +119,49 @@ WriterFactory = Callable[[int, int], BatchWriter]
 class ParquetBatchStore:
     """A keyed store kept as one Parquet file per (partition, batch).
 
-    Writing a batch replaces the file of the same (partition, batch) by an
-    atomic rename, so a retried task rewrites its batches instead of adding
-    copies: with deterministic input order, writes are idempotent.  The
-    folder must be visible to every executor (shared storage on a cluster).
+    Writing a batch replaces the file of the same (partition, batch) as a
+    whole, so a retried task rewrites its batches instead of adding copies:
+    with deterministic input order, writes are idempotent.  The folder is a
+    URI of shared storage, or a path that every executor has mounted.
     """
 
     def __init__(self, root: str):
-        self.root = root.removeprefix("file:")
+        self.root = re.sub("^file:/+", "/", root)
 
     def __call__(self, partition: int, attempt: int) -> "_ParquetBatchWriter":
-        return _ParquetBatchWriter(self.root, partition, attempt)
+        return _ParquetBatchWriter(self.root, partition)
+
+    def _batches(self) -> int:
+        return sum(n.endswith(".parquet") and not n.startswith(".") for n in storage.file_names(self.root))
+
+    def confirm(self, receipts: DataFrame) -> None:
+        """Raise when the store holds fewer batches than ``receipts`` lists."""
+        sent, held = receipts.count(), self._batches()
+        if held < sent:
+            raise FileNotFoundError(f"{sent} batches were written, but {self.root} holds {held}; is it shared storage?")
 
     def read(self, spark, schema=None) -> DataFrame:
         """The store's content; empty (with ``schema``) when nothing was written."""
-        import os
-
-        if not os.path.isdir(self.root) or not any(
-            n.endswith(".parquet") and not n.startswith(".") for n in os.listdir(self.root)
-        ):
+        if not self._batches():
             if schema is None:
                 raise FileNotFoundError(f"nothing was written to {self.root}")
             return spark.createDataFrame([], schema)
         reader = spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.root)
+        return reader.parquet(f"file:{self.root}" if self.root.startswith("/") else self.root)
 
 
 class _ParquetBatchWriter:
-    def __init__(self, root: str, partition: int, attempt: int):
-        import os
-
-        os.makedirs(root, exist_ok=True)
+    def __init__(self, root: str, partition: int):
         self.root = root
         self.partition = partition
-        self.attempt = attempt
         self.batch = 0
 
     def write_batch(self, batch: pa.Table) -> None:
-        import os
-
-        import pyarrow.parquet as pq
-
-        name = f"part-{self.partition:05d}-{self.batch:06d}.parquet"
-        tmp = f"{self.root}/.{name}.{self.attempt}.tmp"
-        pq.write_table(batch, tmp)
-        os.replace(tmp, f"{self.root}/{name}")
+        content = pa.BufferOutputStream()
+        pq.write_table(batch, content)
+        storage.write_file(f"{self.root}/part-{self.partition:05d}-{self.batch:06d}.parquet", [content.getvalue()])
         self.batch += 1
 
     def close(self) -> None:
@@ -217,6 +216,14 @@ def _receipts(partition: int, first: int, sizes: Sequence[int]) -> pa.RecordBatc
     )
 
 
+def read_receipts(spark, path: str, open_writer: WriterFactory) -> DataFrame:
+    """Receipts of a finished write, confirmed by the store where it can do so."""
+    receipts = spark.read.schema(RECEIPT_SCHEMA).parquet(path)
+    if hasattr(open_writer, "confirm"):
+        open_writer.confirm(receipts)
+    return receipts
+
+
 def write_batched(
     df: DataFrame,
     spec: TableSpec,
@@ -243,4 +250,4 @@ def write_batched(
     ordered = sorted_by_key(conform(df, spec), spec, parallelism)
     receipts = ordered.mapInArrow(send_batches(open_writer, batch_size), RECEIPT_SCHEMA)
     receipts.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(RECEIPT_SCHEMA).parquet(path)
+    return read_receipts(spark, path, open_writer)

@@ -21,6 +21,7 @@ from keyline.operators.sinks import (
     RECEIPT_SCHEMA,
     ParquetBatchStore,
     WriterFactory,
+    read_receipts,
     send_batches,
     conform,
 )
@@ -65,7 +66,7 @@ def send_resolved(
     rows.mapInArrow(send_batches(open_writer, batch_size), RECEIPT_SCHEMA).write.mode(
         "errorifexists"
     ).parquet(path)
-    return spark.read.schema(RECEIPT_SCHEMA).parquet(path)
+    return read_receipts(spark, path, open_writer)
 
 
 def load_delimited(

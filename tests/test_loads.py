@@ -7,8 +7,10 @@ import os
 import random
 from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from keyline.operators import keyed
@@ -19,6 +21,7 @@ from keyline.plans.context import TargetLoad
 from keyline.operators.convert import LoadRejected
 from keyline.plans.offline import bulk_convert, resolve_partitioned
 from keyline.session import scratch_path
+from keyline.sources import storage
 from keyline.sources.landing import Landing
 from keyline.sources.tables import KeyedTable, write_sorted_table
 from keyline.sources.textfiles import read_lines, scan_text
@@ -225,6 +228,40 @@ def test_batches_are_bounded_and_complete(spark):
             assert owner.setdefault(pid, part) == part
 
 
+def test_store_on_other_storage(spark, tmp_path, monkeypatch):
+    def locate(uri):
+        assert uri.startswith("hdfs://shared/")
+        return fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), uri.removeprefix("hdfs://shared/")
+
+    monkeypatch.setattr(storage, "locate", locate)
+    store = ParquetBatchStore("hdfs://shared/deep/store")
+    assert store.read(spark, "n long").count() == 0
+    for attempt in range(2):
+        writer = store(3, attempt)
+        for n in range(2):
+            writer.write_batch(pa.table({"n": [n]}))
+    assert sorted(storage.file_names(store.root)) == ["part-00003-000000.parquet", "part-00003-000001.parquet"]
+    assert pq.read_table(tmp_path / "deep/store").column("n").to_pylist() == [0, 1]
+
+
+def test_repeated_writes_to_a_file_uri(spark):
+    table = _random_table(spark, 300)
+    spec = TableSpec.of("t.particle", table.schema, ["part_id"], ["time"])
+    store = ParquetBatchStore("file://" + _local(scratch_path(spark, "store")))
+    for _ in range(2):
+        write_batched(table, spec, store, batch_size=100, parallelism=2)
+    back = store.read(spark)
+    assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
+
+
+def test_lost_batches_are_an_error(spark):
+    # Every use of this storage starts empty, as the disks of other machines do.
+    table = _random_table(spark, 300)
+    spec = TableSpec.of("t.particle", table.schema, ["part_id"], ["time"])
+    with pytest.raises(FileNotFoundError):
+        write_batched(table, spec, ParquetBatchStore("mock:///store"), parallelism=2)
+
+
 def test_line_numbers_across_splits(spark):
     path = _local(scratch_path(spark, "text"))
     os.makedirs(path)
