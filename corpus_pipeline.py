@@ -3,6 +3,8 @@
 ``STAGES`` lists the stages in order.  Each takes (spark, docs, folder), works on
 all documents that the stage before it kept, and returns the documents it keeps, with
 the columns it was given; the last one returns token ids.
+
+Every row is a document, whatever its ``doc_id``: rows may share an id or have none.
 """
 
 from __future__ import annotations
@@ -15,10 +17,18 @@ from pyspark.sql import functions as F
 from keyline.llm import byte_bpe, decontaminate, quality, secret_scan, simhash
 from keyline.session import materialize, scratch_path
 
+#: Column that tells rows apart within a stage.
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row (``ROW``), written so that it stays the same."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
 
-def _only(docs: DataFrame, keep: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``keep``, which lists each once."""
-    return docs.join(keep.select("doc_id").hint("shuffle_hash"), "doc_id").select(docs.columns)
+def _texts(rows: DataFrame, name: str = "doc_id") -> DataFrame:
+    """The texts of numbered rows, with the number in place of an id."""
+    return rows.select(F.col(ROW).alias(name), "text")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,25 +37,29 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near-duplicate documents, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    return _only(docs, groups.where("doc_id = component_id"))
+    """Of near-duplicate documents, the one with the smallest id; those without an id come last."""
+    rows = _numbered(docs)
+    groups = simhash.near_duplicates(_texts(rows)).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order)[ROW].alias(ROW))
+    return rows.join(first.select(ROW).hint("shuffle_hash"), ROW).select(docs.columns)
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    found = decontaminate.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    leaks = materialize(found.select("doc_id").distinct(), "leaks")
-    return docs.join(leaks.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    found = decontaminate.find_leaks(_texts(rows), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    leaks = materialize(found.select(F.col("doc_id").alias(ROW)).distinct(), "leaks")
+    return rows.join(leaks.hint("shuffle_hash"), ROW, "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mark in place of every secret."""
-    rows = docs.select(F.col("doc_id").alias("path"), "text")
-    found = secret_scan.scan_versions(rows, scratch_path(spark, "secret-ledger")).where(F.size("spans") > 0)
-    spans = materialize(found.select(F.col("path").alias("doc_id"), "spans"), "secrets").hint("shuffle_hash")
+    rows = _numbered(docs)
+    found = secret_scan.scan_versions(_texts(rows, "path"), scratch_path(spark, "secret-ledger")).where(F.size("spans") > 0)
+    spans = materialize(found.select(F.col("path").alias(ROW), "spans"), "secrets").hint("shuffle_hash")
     text = F.when(F.col("spans").isNotNull(), secret_scan.mask_spans(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    masked = docs.join(spans, "doc_id", "left").withColumn("text", text)
+    masked = rows.join(spans, ROW, "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.when(F.col("spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return masked.select(docs.columns)

@@ -19,7 +19,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyline.llm.words import WordEncoder
 from keyline.session import ship_package
@@ -66,13 +68,14 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     ship_package(docs.sparkSession)
     table = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks))  # of one size, whatever the documents
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(table.value)
-        for b in batches:
-            ids = codec.encode(b["text"].tolist())
-            yield pd.DataFrame({"doc_id": b["doc_id"], "n_tokens": [len(x) // 4 for x in ids], "ids": ids})
+        for b in batches:  # not through pandas, where one missing id turns the others into floats
+            ids = codec.encode(b.column("text").to_pylist())
+            n_tokens = pa.array([len(x) // 4 for x in ids], pa.int64())
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), n_tokens, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_tokens long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
 
 
 def round_trip(docs: DataFrame, ranks: str) -> DataFrame:
