@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import byte_bpe, decontaminate, licenses, quality, repeats, secret_scan, simhash, warc
+from keyline.llm import byte_bpe, decontaminate, licenses, pieces, quality, repeats, secret_scan, simhash, vector_codes, warc
 from keyline.session import scratch_path
 
 
@@ -69,3 +69,14 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What removing long repeated strings leaves of every document."""
     kept = repeats.remove_repeats(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes_and_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all embeddings, with their errors by vector and by label."""
+    return vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def piece_digests(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Encode all documents into SentencePiece ids, decode them and sum up both sides."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.round_trip(_table(spark, folder, "documents"), model)
