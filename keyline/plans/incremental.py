@@ -33,6 +33,7 @@ from keyline.plans.context import PARTICLE, TargetLoad, checked_files, landing
 from keyline.plans.runs import pending
 from keyline.session import scratch_path
 from keyline.sources.landing import Landing
+from keyline.sources.merge_log import MergeLog
 from keyline.sources.tables import KeyedTable
 from keyline.spec import TableSpec
 
@@ -165,6 +166,15 @@ def replay_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return replay(stored_table(spark, folder, t.spec), t)
 
 
+def merge_on_read_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The stored table and every landed trajectory file as a log, resolved on read, with write times."""
+    t = _particle_files(landing(spark, folder))
+    log = MergeLog(spark, root or scratch_path(spark, "logs"), t.spec)
+    log.append_table(stored_table(spark, folder, t.spec))
+    log.append(t.valid(), F.col("landed_at"))
+    return log.read(write_times=True)
+
+
 def recorded_runs(spark: SparkSession, root: str) -> DataFrame:
     """The runs that loads recorded under ``root``."""
     try:
@@ -252,6 +262,7 @@ def verify_loaded_table(spark: SparkSession, folder: str) -> DataFrame:
 __all__: Sequence[str] = [
     "apply_delete_files",
     "apply_update_files",
+    "merge_on_read_table",
     "replay_manifest",
     "restart_after_stop",
     "verify_loaded_table",

@@ -54,7 +54,8 @@ WHERE NOT EXISTS (SELECT 1 FROM del d WHERE d.part_id = e.part_id AND NOT list_c
 
 _last_writes = ",\n    ".join(
     f"max(seq) FILTER (WHERE list_contains(columns, '{c}')) AS s_{c}, "
-    f"arg_max_null({c}, seq) FILTER (WHERE list_contains(columns, '{c}')) AS v_{c}"
+    f"arg_max_null({c}, seq) FILTER (WHERE list_contains(columns, '{c}')) AS v_{c}, "
+    f"max(landed_at) FILTER (WHERE list_contains(columns, '{c}')) AS t_{c}"
     for c in _VALUES
 )
 _final_cols = ",\n  ".join(
@@ -64,7 +65,7 @@ _final_cols = ",\n  ".join(
 _stored = ", ".join(f"e.{c} AS e_{c}" for c in _VALUES)
 
 
-def _replay(where: str) -> str:
+def _replay(where: str, more: str = "") -> str:
     return (
         _typed(where)
         + f""", ev AS (SELECT *, row_number() OVER (ORDER BY landed_at, file_name, line_no) AS seq FROM typed WHERE reason IS NULL),
@@ -84,7 +85,7 @@ st AS (
   LEFT JOIN partdel p ON p.part_id = k.part_id
   LEFT JOIN particle_table e ON e.part_id = k.part_id AND e.time = k.time)
 SELECT k_part_id AS part_id, k_time AS time,
-  {_final_cols}
+  {_final_cols}{more}
 FROM st
 WHERE (w IS NOT NULL AND w > d) OR (present AND d = 0)"""
     )
@@ -92,6 +93,9 @@ WHERE (w IS NOT NULL AND w > d) OR (present AND d = 0)"""
 
 REPLAY_MANIFEST_SQL = _replay("TRUE")
 
+_write_times = ", ".join(f"CASE WHEN s_{c} > d THEN t_{c} END" for c in _VALUES)
+MERGE_ON_READ_TABLE_SQL = _replay("TRUE", f", [{_write_times}] AS write_times")
+
 RESTART_AFTER_STOP_SQL = _replay(
     "NOT EXISTS (SELECT 1 FROM load_log l WHERE l.file_name = checked.file_name AND l.status = 'committed')"
 )
