@@ -51,6 +51,14 @@ class FolderLog:
         _made.add(path)
         return path
 
+    def parts_by_day(self, path: str, file_column: str) -> list[Folder]:
+        """The parts ``day=...`` of a folder that this process wrote, one for each day, with their numbers of files and rows."""
+        rows = self.spark.read.schema(f"{file_column} string, day date").parquet(path)  # a load may have no rows
+        counts = rows.groupBy("day").agg(F.count_distinct(file_column).alias("n_files"), F.count("*").alias("n_rows"))
+        found = [Folder(f"{path}/day={r['day']}", "delta", r["day"], r["n_files"], r["n_rows"]) for r in counts.collect()]
+        _made.update(f.path for f in found)
+        return found
+
     def changes(self) -> DataFrame:
         """All changes so far: ``change, made_at, added, removed``."""
         try:
@@ -86,19 +94,14 @@ class FolderLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def purge(self) -> list[str]:
-        """Delete folders that left the table, and return those still there.
+    def purge(self) -> None:
+        """Delete the folders that left the table, as far as this process made them.
 
-        Only folders that this process made are deleted.  Call it when nobody reads a
-        state from before the last compaction any more.
+        Call it when nobody reads a state from before the last compaction any more.
         """
-        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        conf, left = self.spark.sparkContext._jsc.hadoopConfiguration(), []
-        for r in self._parts()[1].collect():
-            path = hadoop(r["path"])
-            storage = path.getFileSystem(conf)
-            if any(r["path"] == own or r["path"].startswith(f"{own}/") for own in _made):
-                storage.delete(path, True)
-            elif storage.exists(path):
-                left.append(r["path"])
-        return left
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for r in self._parts()[1].where(F.col("path").isin(list(_made))).collect():
+            path = jvm.org.apache.hadoop.fs.Path(r["path"])
+            path.getFileSystem(conf).delete(path, True)
+            _made.discard(r["path"])

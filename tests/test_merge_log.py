@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from keyline.session import scratch_path
@@ -71,9 +72,13 @@ def test_readers_see_whole_loads_and_old_folders_until_the_purge(spark, log):
     spark.read.parquet(log.folders.live()[0].path).write.parquet(half)
     log.compact()
     assert reading.count() == 5 == log.read().count()
-    dropped = log.folders._parts()[1].count()
-    assert dropped == 2 and log.folders.purge() == []
+    dropped = {r["path"] for r in log.folders.changes().select(F.explode("removed").alias("path")).collect()}
+    assert len(dropped) == 2
+    log.folders.purge()
     assert log.read().count() == 5 and spark.read.parquet(half).count() > 0
+    for path in dropped:
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            spark.read.parquet(path)
 
 
 def test_an_empty_log(spark):

@@ -12,6 +12,7 @@ from keyline.operators.convert import validate_rows
 from keyline.plans.context import TargetLoad
 from keyline.plans.offline import bulk_convert, resolve_partitioned
 from keyline.session import scratch_path
+from keyline.sources.folders import FolderLog
 from keyline.sources.landing import Landing
 from keyline.streaming import continuous as cs
 
@@ -155,3 +156,22 @@ def test_no_passing_file_gives_an_empty_table(spark, land):
     t = TargetLoad(none, "sim.particle", ("insert",))
     table = bulk_convert(none.lines, t.passing, t.spec, t.names, scratch_path(spark, "tables")).read()
     assert table.columns == ["part_id", "time", "family"] and not table.collect()
+
+
+def test_a_compaction_in_the_middle_of_a_batch_loses_nothing(spark, land, monkeypatch):
+    arriving = cs.ArrivingFiles(land, "sim.particle", ("insert",))
+    root, checkpoint, folder = (scratch_path(spark, x) for x in ("stream", "checkpoint", "arrivals"))
+    note, busy = FolderLog.note, []
+
+    def compact_first(self, change, added, removed=None):
+        """Compact when the batch's rows are written, but not yet noted."""
+        if not removed and self.live() and not busy:
+            busy.append(change)
+            cs.compact(spark, root, arriving.spec)
+        note(self, change, added, removed)
+
+    monkeypatch.setattr(FolderLog, "note", compact_first)
+    _deliver(_local(folder), [n for n, *_ in NOTICES], 0)
+    cs.start_keyed_load(cs.read_lines_stream(spark, folder, 1), arriving, root, checkpoint).awaitTermination()
+    t = TargetLoad(land, "sim.particle", ("insert",))
+    assert busy and _rows(cs.read_keyed(spark, root, arriving.spec).select(*t.names)) == _rows(resolve_partitioned(t.valid(), t.spec, t.names))
