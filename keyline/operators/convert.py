@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from keyline.functions.grammar import conversion_failed, convert_token, convertible
 from keyline.operators.scan import records
+from keyline.session import materialize
 from keyline.spec import TableSpec
 
 TOKEN_PREFIX = "_tok_"
@@ -138,6 +139,18 @@ def validate_rows(typed: DataFrame) -> DataFrame:
     )
 
 
+def parse_once(typed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Typed records from files of their own, for jobs that need them more than once.
+
+    Loading, counting and quarantine then share one pass over the text.  The line itself is
+    kept for rejected records only.
+    """
+    carried = [c for c in typed.columns if c in ("mode", "columns", "landed_at") or c.startswith(POS_PREFIX)]
+    line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    kept = typed.select("file_name", "line_no", line, "reason", "column", *carried, *names)
+    return materialize(kept, "records").withColumn("valid", F.col("reason").isNull())
+
+
 class LoadRejected(RuntimeError):
     """A fail-mode load found an invalid line; nothing was written."""
 
@@ -146,7 +159,8 @@ def fail_on_rejects(typed: DataFrame) -> None:
     """Raise :class:`LoadRejected` naming a bad line if any record is invalid.
 
     The check is a filtered scan that stops at the first reject (``limit``),
-    run before anything is written.
+    run before anything is written.  On records of :func:`parse_once` it reads
+    no more than the reasons.
     """
     bad = typed.where(~F.col("valid")).select("file_name", "line_no", "reason", "column").limit(1).collect()
     if bad:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.operators.binding import checked_manifest
-from keyline.operators.convert import typed_records
+from keyline.operators.convert import parse_once, typed_records
 from keyline.sources.landing import Landing
 from keyline.spec import TableSpec, load_spec, target_specs
 
@@ -78,6 +78,7 @@ class TargetLoad:
         self.modes = tuple(modes)
         self.reader = reader
         self._files = files
+        self._parsed: DataFrame | None = None
 
     @cached_property
     def spec(self) -> TableSpec:
@@ -102,8 +103,15 @@ class TargetLoad:
     def key_names(self) -> list[str]:
         return [k for k in self.spec.primary_key if k in self.names]
 
+    def parse_once(self) -> TargetLoad:
+        """This load with its records read from files of their own from now on, instead of from the lines."""
+        self._parsed = parse_once(self.typed(), self.names)
+        return self
+
     def typed(self, lines: DataFrame | None = None) -> DataFrame:
         """Kept records of the passing files, typed, with their verdict."""
+        if lines is None and self._parsed is not None:
+            return self._parsed
         return typed_records(
             self.land.lines if lines is None else lines,
             self.passing,

@@ -162,7 +162,7 @@ def apply_delete_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed trajectory file applied to the stored table in landing order."""
-    t = _particle_files(landing(spark, folder))
+    t = _particle_files(landing(spark, folder)).parse_once()
     return replay(stored_table(spark, folder, t.spec), t)
 
 
@@ -224,7 +224,7 @@ def restart_after_stop(
     log = land.load_log.select(*own_log.columns).unionByName(own_log)
     todo = pending(land.manifest(), log).select("file_name")
     files = checked_files(land).join(todo, "file_name", "left_semi")
-    t = _particle_files(land, files)
+    t = _particle_files(land, files).parse_once()
     started = dt.datetime.now()
     result = replay(table.read_or_empty(), t)
     table.commit(result, note="restart")

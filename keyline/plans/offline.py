@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.operators import keyed
-from keyline.operators.convert import split_valid, typed_records, with_constants
+from keyline.operators.convert import parse_once, split_valid, typed_records, with_constants
 from keyline.operators.sinks import conform, render_delimited
 from keyline.plans.context import PARTICLE, PARTICLE_INFO, TargetLoad, landing
 from keyline.session import scratch_path
@@ -66,6 +66,8 @@ def bulk_convert(
     constants = constants or {}
     typed = with_constants(typed_records(lines, files, spec, names, reader=reader), spec, constants)
     names = [*names, *constants]
+    if rejects_path or on_error == "fail":
+        typed = parse_once(typed, names)
     valid, rejects = split_valid(typed, on_error)
     if rejects_path:
         rejects.write.mode("errorifexists").parquet(rejects_path)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyline.operators.convert import split_valid, typed_records, with_constants
+from keyline.operators.convert import parse_once, split_valid, typed_records, validate_rows, with_constants
 from keyline.operators.metrics import load_metrics
 from keyline.operators.sinks import (
     RECEIPT_SCHEMA,
@@ -35,17 +35,20 @@ COLLAPSING = "MappedFile"
 
 @dataclass
 class OnlineLoad:
-    """Outcome of an online load: batch receipts and line counts."""
+    """Outcome of an online load: batch receipts, line counts and rejected lines."""
 
     receipts: DataFrame
     typed: DataFrame
-
     key: Sequence[str]
 
     def metrics(self) -> DataFrame:
         """``rows_read, rows_valid, rows_rejected, distinct_keys`` of the load."""
         return load_metrics(self.typed, self.key)
 
+    def rejects(self) -> DataFrame:
+        """Lines that were not loaded, with the reason."""
+        return validate_rows(self.typed)
+
 
 def send_resolved(
     resolved: DataFrame,
@@ -84,34 +87,45 @@ def load_delimited(
 ) -> OnlineLoad:
     """Load the files' valid lines into a keyed store; every valid key is written once.
 
+    The text is parsed once: the rows sent, the counts and the rejects come from the same records.
+
     ``parallelism`` is the number of writers; ``on_error`` and ``constants`` are
     those of :func:`~keyline.plans.offline.bulk_convert`.
     """
     constants = constants or {}
     typed = with_constants(typed_records(lines, files, spec, names, reader=reader), spec, constants)
+    names = [*names, *constants]
+    typed = parse_once(typed, names)
     valid, _ = split_valid(typed, on_error)
-    resolved = resolve_partitioned(valid, spec, [*names, *constants], parallelism)
+    resolved = resolve_partitioned(valid, spec, names, parallelism)
     receipts = send_resolved(resolved, spec, open_writer, batch_size, receipts_path)
     return OnlineLoad(receipts, typed, spec.primary_key)
 
 
-def _particle_online(spark: SparkSession, folder: str) -> tuple[TargetLoad, ParquetBatchStore, OnlineLoad]:
+def _particle_online(spark: SparkSession, folder: str, root: str | None) -> tuple[TableSpec, ParquetBatchStore, OnlineLoad]:
+    """Load the trajectory inserts into the store under ``root``, with the load's counts and rejects beside it."""
     t = TargetLoad(landing(spark, folder), PARTICLE, ("insert",))
-    store = ParquetBatchStore(scratch_path(spark, "store"))
+    root = root or scratch_path(spark, "online")
+    store = ParquetBatchStore(f"{root}/store")
     load = load_delimited(t.land.lines, t.passing, t.spec, t.names, store)
-    return t, store, load
+    load.metrics().write.mode("append").parquet(f"{root}/counts")
+    load.rejects().write.mode("append").parquet(f"{root}/rejects")
+    return t.spec, store, load
+
 
+def online_load_particles(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store content after the online trajectory load, in declared column order.
 
-def online_load_particles(spark: SparkSession, folder: str) -> DataFrame:
-    """Store content after the online trajectory load, in declared column order."""
-    t, store, load = _particle_online(spark, folder)
-    return conform(store.read(spark, t.spec.schema), t.spec)
+    ``<root>/counts`` gets the numbers of lines read, valid and rejected, and of keys;
+    ``<root>/rejects`` gets the rejected lines.
+    """
+    spec, store, _ = _particle_online(spark, folder, root)
+    return conform(store.read(spark, spec.schema), spec)
 
 
-def online_load_receipts(spark: SparkSession, folder: str) -> DataFrame:
+def online_load_receipts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Batch receipts of the online trajectory load."""
-    _, _, load = _particle_online(spark, folder)
-    return load.receipts
+    return _particle_online(spark, folder, root)[2].receipts
 
 
 def write_batched_table(spark: SparkSession, folder: str) -> DataFrame:
