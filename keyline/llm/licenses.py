@@ -155,16 +155,19 @@ KNOWN = (
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0."),
-    ("LicenseRef-proprietary", "All rights reserved."),
     *_bsd_forms(),
     *_long_forms(),
 )
 
 
+#: A line that reserves all rights, which stands in open licences too, and what it means where nothing else is said.
+RESERVED, PROPRIETARY = r"(?im)^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$", "LicenseRef-proprietary"
+
+
 def canonical(text: Column) -> Column:
     """Canonical form of a text, line by line, so that lines can still be told apart."""
     text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©)[^\n]*$", "")
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+    text = F.regexp_replace(F.regexp_replace(text, RESERVED, ""), r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in SPELLINGS:
         text = F.replace(text, F.lit(spelling), F.lit(usual))
     return _once(text, lambda t: F.when(F.contains(t, F.lit("redistribution")), F.regexp_replace(t, HOLDER, "$1 holder $2")).otherwise(t))
@@ -195,14 +198,25 @@ def find_licenses(docs: DataFrame, known=KNOWN) -> DataFrame:
     nothing is left of it), ``license`` (of the whole text, else null) and
     ``licenses`` (sorted, of all units).  The known texts are the constant
     above or an argument of that kind, so they are small enough to broadcast.
+    A line that reserves all rights counts only where no licence is found.
     """
-    units = docs.select("doc_id", _units(canonical(F.col("text"))).alias("units"))
+    row = F.monotonically_increasing_id().alias("row")  # ids may repeat or be missing
+    units = docs.select(row, "doc_id", F.col("text").rlike(RESERVED).alias("reserved"), _units(canonical(F.col("text"))).alias("units"))
     by_digest = F.broadcast(known_digests(docs.sparkSession, known))
-    rows = units.select("doc_id", F.posexplode_outer("units").alias("pos", "digest"))
-    found = rows.join(by_digest, "digest", "left").where(F.col("license").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0))
+    rows = units.select("row", "doc_id", "reserved", F.posexplode_outer("units").alias("pos", "digest"))
     whole = F.coalesce("pos", F.lit(0)) == 0
-    return found.groupBy("doc_id").agg(
+    found = rows.join(by_digest, "digest", "left").where(F.col("license").isNotNull() | whole)
+    found = found.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.max("reserved").alias("reserved"),
         F.max(F.when(whole, F.col("digest"))).alias("digest"),
         F.max(F.when(whole, F.col("license"))).alias("license"),
         F.array_sort(F.collect_set("license")).alias("licenses"),
     )
+    closed = F.col("reserved") & (F.size("licenses") == 0)
+    return found.select(
+        "doc_id",
+        "digest",
+        F.when(closed & F.col("digest").isNull(), PROPRIETARY).otherwise(F.col("license")).alias("license"),
+        F.when(closed, F.array(F.lit(PROPRIETARY))).otherwise(F.col("licenses")).alias("licenses"),
+    )

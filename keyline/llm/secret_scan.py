@@ -16,6 +16,8 @@ ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -33,33 +35,60 @@ RULES = (
     ("access", r"AKIA[A-Z0-9]+", None, 18),
     ("hex", r"[0-9a-f]{16,}", None, 16),
 )
+#: Totals of so many numbers are taken at once.
+BLOCK = 256
 SPAN = "struct<start:int,kind_no:int,kind:string,end:int>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, although lambdas in it refer to it again and again."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array of ints by ``combine`` (a sum or a maximum of numbers from 0).
+
+    An array that grows by one is copied each time.  Totals are therefore taken block by
+    block, and those of the blocks before are added afterwards.
+    """
+
+    def totals(array: Column) -> Column:
+        start = F.struct(F.lit(0).alias("last"), F.array().cast("array<int>").alias("all"))
+
+        def step(acc: Column, x: Column) -> Column:
+            new = combine(acc["last"], x)
+            return F.struct(new.alias("last"), F.concat(acc["all"], F.array(new)).alias("all"))
+
+        return F.aggregate(array, start, step, lambda acc: acc["all"])
+
+    def blocks(v: Column) -> Column:
+        last = F.floor((F.greatest(F.size(v), F.lit(1)) - 1) / BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda b: totals(F.slice(v, b * BLOCK + 1, BLOCK)))
+
+    def joined(whole: Column) -> Column:
+        ends = totals(F.transform(whole, lambda x: F.coalesce(F.try_element_at(x, F.lit(-1)), F.lit(0))))
+        before = F.concat(F.array(F.lit(0)), ends)
+        return _once(before, lambda o: F.flatten(F.transform(whole, lambda x, i: F.transform(x, lambda y: combine(F.get(o, i), y)))))
+
+    return _once(_once(values, blocks), joined)
+
+
 def _found(text: Column, no: int, kind: str, pattern: str, prefix: str | None, least: int) -> Column:
     """Spans of one rule: the pieces between the matches give their places."""
-    pieces = F.zip_with(
-        F.split(text, pattern, -1),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")),
-    )
-    start = F.struct(F.lit(0).alias("at"), F.lit(None).cast(f"array<{SPAN}>").alias("spans"))
 
-    def step(acc: Column, x: Column) -> Column:
-        begin = acc["at"] + F.length(x["gap"])
-        end = begin + F.coalesce(F.length(x["hit"]), F.lit(0))
-        secret = F.regexp_replace(x["hit"], prefix, "") if prefix else x["hit"]
-        span = F.struct(
-            begin.alias("start"), F.lit(no).alias("kind_no"), F.lit(kind).alias("kind"), end.alias("end")
-        )
-        spans = F.when(
-            F.length(secret) >= least,
-            F.concat(F.coalesce(acc["spans"], F.array().cast(f"array<{SPAN}>")), F.array(span)),
-        ).otherwise(acc["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+    def spans(hits: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits))
+        ends = _running(F.zip_with(gaps, hits, lambda gap, hit: F.length(gap) + F.length(hit)), lambda a, b: a + b)
+
+        def span(end: Column, hit: Column) -> Column:
+            secret = F.regexp_replace(hit, prefix, "") if prefix else hit
+            place = F.struct((end - F.length(hit)).alias("start"), F.lit(no).alias("kind_no"), F.lit(kind).alias("kind"), end.alias("end"))
+            return F.when(F.length(secret) >= least, place)
 
-    found = F.aggregate(pieces, start, step, lambda acc: acc["spans"])
-    return F.coalesce(F.when(text.rlike(pattern), found), F.array().cast(f"array<{SPAN}>"))
+        return F.array_compact(_once(ends, lambda e: F.zip_with(e, hits, span)))
+
+    none = F.array().cast(f"array<{SPAN}>")
+    return F.when(text.rlike(pattern), _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)).otherwise(none)
 
 
 def secret_spans(text: Column) -> Column:
@@ -95,10 +124,10 @@ def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
     )
     # Read back from files, so that the planner knows how few they are when most blobs are old.
     unseen = materialize(unseen, "unseen-blobs")
-    unseen = unseen.select(F.col("path").alias("chosen")).hint("shuffle_hash")
-    scanned = texts.join(unseen, F.col("path").eqNullSafe(F.col("chosen"))).select(
-        F.sha2("text", 256).alias("blob"), secret_spans(F.col("text")).alias("spans")
-    )
+    chosen = unseen.select(F.col("path").alias("chosen"), "blob").hint("shuffle_hash")
+    # A path may hold many versions, and the same one in several rows.
+    new = texts.withColumn("blob", F.sha2("text", 256)).join(chosen, "blob").where(F.col("path").eqNullSafe(F.col("chosen")))
+    scanned = new.select("blob", secret_spans(F.col("text")).alias("spans")).groupBy("blob").agg(F.first("spans").alias("spans"))
     scanned.write.mode("append").parquet(f"{ledger}/rules={RULES_VERSION}")
     found = _ledger(spark, ledger).where(F.size("spans") > 0).groupBy("blob").agg(F.first("spans").alias("spans"))
     none = F.array().cast(f"array<{SPAN}>")
@@ -107,18 +136,22 @@ def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
 
 def mask_spans(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """The text with every span (overlapping ones as one) replaced by ``mask``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(acc: Column, s: Column) -> Column:
-        kept = text.substr(acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
-        new = (s["start"] >= acc["at"]) & (s["end"] > s["start"])
-        return F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(new, F.concat(acc["out"], kept, F.lit(mask))).otherwise(acc["out"]).alias("out"),
-        )
-
-    rest = lambda acc: F.concat(acc["out"], text.substr(acc["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+
+    def masked(ends: Column, wide: Column) -> Column:
+        """``ends``: where the spans up to each one end; ``wide``: the text with four bytes for each character."""
+
+        def part(start: Column, end: Column) -> Column:
+            return F.decode(F.substring(wide, start * 4 + 1, (end - start) * 4), "UTF-32")
+
+        def piece(span: Column, i: Column) -> Column:
+            at = F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+            return F.when((span["start"] >= at) & (span["end"] > span["start"]), F.concat(part(at, span["start"]), F.lit(mask))).otherwise("")
+
+        return F.concat(F.array_join(F.transform(spans, piece), ""), part(F.element_at(ends, -1), F.length(text)))
+
+    # Finding the n-th character of a text takes time in proportion to n, that of a byte does not.
+    wide, ends = F.encode(text, "UTF-32"), _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    return F.when(F.size(spans) > 0, _once(ends, lambda e: _once(wide, lambda w: masked(e, w)))).otherwise(text)
 
 
 def span_digests(scanned: DataFrame) -> DataFrame:
