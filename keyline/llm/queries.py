@@ -66,9 +66,14 @@ def byte_bpe_digests(spark: SparkSession, folder: str, ranks: str | None = None)
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """What removing long repeated strings leaves of every document."""
+    """What removing long repeated strings leaves of every document.
+
+    ``n_bytes`` is the size before; ``text`` is what remains, where a character that was
+    cut in the middle shows as U+FFFD.
+    """
     kept = repeats.remove_repeats(_table(spark, folder, "documents"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
 
 
 def vector_codes_and_errors(spark: SparkSession, folder: str) -> DataFrame:
