@@ -18,8 +18,8 @@ def read_lines(spark: SparkSession, path: str | list[str], number_across_files:
     """``file_name, line_no, line`` for every line of the text files at ``path``.
 
     ``line_no`` is 1-based within each file, blank lines counted.  With
-    ``number_across_files`` the files are taken in path order as one text
-    and numbered through (for outputs written as ordered part files).
+    ``number_across_files`` the files are taken in the order of their part numbers
+    as one text and numbered through (for outputs written as ordered part files).
     Empty files give no lines; a missing path is an error.
     """
     raw = spark.read.text(path).select(
@@ -32,7 +32,8 @@ def read_lines(spark: SparkSession, path: str | list[str], number_across_files:
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_mid0")
     )
     scope = [] if number_across_files else ["file_name"]
-    w = Window.partitionBy(*scope).orderBy("file_name", "_block").rowsBetween(
+    # Part 100000 comes after part 99999, whose name is shorter.
+    w = Window.partitionBy(*scope).orderBy(F.length("file_name"), "file_name", "_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))

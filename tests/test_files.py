@@ -8,7 +8,7 @@ from keyline.operators.convert import LoadRejected
 from keyline.operators.sinks import ParquetBatchStore
 from keyline.plans.files import convert_files, send_files
 from keyline.session import scratch_path
-from keyline.sources.textfiles import scan_text
+from keyline.sources.textfiles import read_lines, scan_text
 from keyline.spec import TableSpec
 
 SPEC = TableSpec.of("t.reading", "id int, run int, at double, note string", ["id"], ["run", "at"])
@@ -68,3 +68,10 @@ def test_trailing_empty_fields(spark):
     assert [r.fields for r in scan_text(spark, path).orderBy("line_no").collect()] == [["a"], []]
     kept = scan_text(spark, path, keep_trailing_empty=True).orderBy("line_no").collect()
     assert [r.fields for r in kept] == [["a", "", ""], ["", ""]]
+
+
+def test_part_files_are_numbered_in_the_order_of_their_parts(spark, tmp_path):
+    for part, text in ((100000, "c\n"), (99999, "a\nb\n"), (100001, "d\n")):
+        (tmp_path / f"part-{part:05d}-x.txt").write_text(text)
+    lines = read_lines(spark, str(tmp_path), number_across_files=True)
+    assert sorted((r["line_no"], r["line"]) for r in lines.collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
