@@ -3,12 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyline.operators.convert import LoadRejected
 from keyline.operators.sinks import ParquetBatchStore
-from keyline.plans.files import convert_files, send_files
+from keyline.plans.files import convert_files, convert_listed, send_files
 from keyline.session import scratch_path
-from keyline.sources.textfiles import read_lines, scan_text
+from keyline.sources.textfiles import name_below, read_lines, scan_text, write_texts
 from keyline.spec import TableSpec
 
 SPEC = TableSpec.of("t.reading", "id int, run int, at double, note string", ["id"], ["run", "at"])
@@ -75,3 +76,40 @@ def test_part_files_are_numbered_in_the_order_of_their_parts(spark, tmp_path):
         (tmp_path / f"part-{part:05d}-x.txt").write_text(text)
     lines = read_lines(spark, str(tmp_path), number_across_files=True)
     assert sorted((r["line_no"], r["line"]) for r in lines.collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+
+
+def test_texts_are_written_under_their_names(spark):
+    names = ["run 1/a+b%20é.csv", "run 1/sub/c.csv", "d.csv"]
+    rows = [(n, i, f"{n} {i}") for n in names for i in (10, 9, 2, 2)] + [("d.csv", 11, None)]
+    path = scratch_path(spark, "texts")
+    written = write_texts(spark.createDataFrame(rows, "file_name string, line_no long, line string"), path)
+    assert _rows(written) == sorted([(names[0], 3), (names[1], 3), (names[2], 4)])
+    got = read_lines(spark, path).withColumn("file_name", name_below(spark, path))
+    want = [(n, i, f"{n} {k}") for n in names for i, k in ((1, 2), (2, 9), (3, 10))] + [("d.csv", 4, "")]
+    assert _rows(got) == sorted(want)
+    with pytest.raises(Exception, match="can't be the name"):
+        write_texts(spark.createDataFrame([("../x", 1, "")], "file_name string, line_no long, line string"), path)
+
+
+def test_listed_files_have_their_own_options(spark):
+    # Made up for the test: the later file has other columns, blanks for commas and a Latin-1 byte.
+    path = _folder(spark, a=b"1,0.5,x\n2,0.5,x\n", b=b"0.5  1 y\n0.5  2 caf\xe9\n", unlisted=b"9,9.0,z\n")
+    rows = [("a.txt", ["id", "at", "note"], ",", "NIO", 7), ("b.txt", ["at", "id", "note"], " ", "MappedFile", 7), ("none.txt", ["id"], ",", "NIO", 0)]
+    files = spark.createDataFrame(rows, "file_name string, columns array<string>, sep string, reader string, nr int")
+    load = {"constants": {"run": F.col("nr")}, "rejects_path": scratch_path(spark, "rejects")}
+    with pytest.raises(FileNotFoundError, match="none.txt"):
+        convert_listed(spark, path, files, SPEC, scratch_path(spark, "tables"), **load)
+    table = convert_listed(spark, path, files.where("nr > 0"), SPEC, scratch_path(spark, "tables"), **load)
+    assert _rows(table.read()) == [(1, 7, 0.5, "y"), (2, 7, 0.5, "x")]
+    assert [(r.file_name, r.line_no, r.reason) for r in spark.read.parquet(load["rejects_path"]).collect()] == [("b.txt", 2, "encoding")]
+
+
+def test_positions_sort_as_line_numbers(spark):
+    path = _folder(spark, a="".join(f"{i}\n" for i in range(5000)).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    try:
+        lines = read_lines(spark, path, numbered=False)
+        assert lines.rdd.getNumPartitions() > 5
+        assert [r.line for r in lines.orderBy("file_name", "line_no").collect()] == [str(i) for i in range(5000)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
