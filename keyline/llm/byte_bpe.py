@@ -18,7 +18,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,15 +82,14 @@ def round_trip(docs: DataFrame, ranks: str) -> DataFrame:
     ship_package(docs.sparkSession)
     table = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(table.value)
         for b in batches:
-            ids = codec.encode(b["text"].tolist())
-            yield pd.DataFrame({
-                "doc_id": b["doc_id"],
-                "n_tokens": [len(x) // 4 for x in ids],
-                "ids_sha256": [hashlib.sha256(x).hexdigest() for x in ids],
-                "decoded_sha256": [hashlib.sha256(codec.decode(x)).hexdigest() for x in ids],
-            })
-
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+            ids = codec.encode(b.column("text").to_pylist())
+            n_tokens = pa.array([len(x) // 4 for x in ids], pa.int64())
+            encoded = pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string())
+            decoded = pa.array([hashlib.sha256(codec.decode(x)).hexdigest() for x in ids], pa.string())
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), n_tokens, encoded, decoded], names)
+
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

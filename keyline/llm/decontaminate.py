@@ -14,7 +14,9 @@ every item-sized window of every document:
    step and word.  Few edits between two texts become few differing places between
    their walks.  Each repetition takes a new walk and samples some of its places as
    a key; a window and an item with one key are candidates.  The repetitions are as
-   many as edited copies of the items themselves need to reach ``RECALL``.
+   many as edited copies of the items themselves need to reach ``RECALL``.  Long items
+   may not get there in ``REPETITIONS``; all windows that hold enough of their words are
+   candidates instead.
 3. *Verification.*  Candidates are settled by their exact edit distance.
 
 The benchmark goes through in blocks of ``BLOCK_ITEMS`` items, each of which reads the
@@ -34,14 +36,16 @@ from functools import reduce
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyline.session import ship_package
 
 MAX_EDITS = 0.2
 RECALL = 0.98
-#: Places of a walk that make up a key, and the most repetitions.
+#: Places of a walk that make up a key, and the repetitions after which sampling is given up.
 SAMPLED, REPETITIONS = 2, 64
 BLOCK_ITEMS = 2000
 #: Words of an item that a window must hold at least, out of the item's rarest ones.
@@ -50,6 +54,7 @@ HELD = 3
 CHUNK_CHARS, KNOWN_TOKENS = 32_000_000, 300_000
 _NO_WORD = re.compile(r"[\W_]+")
 SCHEMA = "doc_id long, item_id long, edits int, item_words int"
+FOUND = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), "edits": pa.int32(), "item_words": pa.int32()})
 
 
 def words(text: str | None) -> list[str]:
@@ -101,14 +106,16 @@ class Size:
         copies = np.concatenate([self._edited(texts) for _ in range(8)])
         while len(self.tables) < REPETITIONS and missed.mean() > 1 - RECALL:
             steps = np.sort(self.rng.choice(2 * self.window, min(SAMPLED, 2 * self.window), replace=False))
-            # One random bit for each step and word: whether the walk moves on.
-            bits = self.rng.integers(0, 2, (steps[-1] + 1, n_words + 1), dtype=np.uint8)
+            # A random hash of words for each step, whose first bit says whether the walk moves on.
+            moves = self.rng.integers(0, 2**64, (steps[-1] + 1, 2), dtype=np.uint64)
             mix = self.rng.integers(1, 2**62, len(steps), dtype=np.uint64) | np.uint64(1)
-            table = (steps, bits, mix)
+            table = (steps, moves, mix)
             keys = self._keys(texts.ravel(), np.arange(len(items)) * self.window, table)
             missed &= self._keys(copies.ravel(), np.arange(len(copies)) * self.window, table) != np.tile(keys, 8)
             order = np.argsort(keys, kind="stable")
             self.tables.append((table, keys[order], order))
+        #: Whether the walks find the items; if not, every window that passes the count filter is verified.
+        self.sampled = missed.mean() <= 1 - RECALL
 
     def _edited(self, texts: np.ndarray) -> np.ndarray:
         """The items with as many random edits as are allowed."""
@@ -123,7 +130,7 @@ class Size:
 
     def _keys(self, text: np.ndarray, starts: np.ndarray, table: tuple) -> np.ndarray:
         """Sampled places of the walks that begin at ``starts``, hashed to one number each."""
-        steps, bits, mix = table
+        steps, moves, mix = table
         at, key, taken = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.uint64), 0
         for step in range(steps[-1] + 1):
             word = np.where(at < self.window, text[np.minimum(starts + at, len(text) - 1)], self.n_words)
@@ -131,16 +138,20 @@ class Size:
                 key = (key + word.astype(np.uint64) + np.uint64(1)) * mix[taken]
                 key ^= key >> np.uint64(31)
                 taken += 1
-            at += bits[step][word]
+            at += ((word.astype(np.uint64) * moves[step, 0] + moves[step, 1]) >> np.uint64(63)).astype(np.int64)
         return key
 
     def windows(self, text: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Starts of the windows that hold enough of some item's rarest words."""
+        """Windows that hold enough of an item's rarest words, as start times number of items plus item."""
         chosen = [np.unique(w) for _, w in self.items]
-        chosen = [w[np.argsort(counts[w], kind="stable")][: k + HELD] for w, k in zip(chosen, self.edits, strict=True)]
+        # Without walks to thin them out, windows have to hold more.
+        held = [HELD if self.sampled else max(HELD, k) for k in self.edits]
+        chosen = [w[np.argsort(counts[w], kind="stable")][: k + h] for w, k, h in zip(chosen, self.edits, held, strict=True)]
         least = np.array([len(w) - k for w, k in zip(chosen, self.edits, strict=True)])
-        if least.min() < 1:  # an item of few different words: any window may match
-            return np.arange(len(text) - self.longest)
+        # An item of few different words: any window may match.
+        anywhere = np.flatnonzero(least < 1)
+        always = (np.arange(len(text) - self.longest)[:, None] * len(self.items) + anywhere).ravel()
+        least = np.maximum(least, 1)
         word, item = np.concatenate(chosen), np.repeat(np.arange(len(chosen)), [len(w) for w in chosen])
         order = np.argsort(word, kind="stable")
         word, item = word[order], item[order]
@@ -157,11 +168,11 @@ class Size:
         ok = ok[(item[last[ok]] == item[ok]) & (at[last[ok]] - at[ok] < self.longest)]
         first, end = np.maximum(at[last[ok]] - self.longest + 1, 0), at[ok] + 1
         n = end - first
-        return np.unique(np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()))
+        starts = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.unique(np.r_[always, starts * len(self.items) + np.repeat(item[ok], n)])
 
-    def matches(self, text: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Place, item number and edits of the items found in ``text``, which ends in padding."""
-        starts = self.windows(text, counts)
+    def _alike(self, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Windows and items that share a key, numbered like :meth:`windows`."""
         found = []
         for table, keys, order in self.tables:
             own = self._keys(text, starts, table)
@@ -169,7 +180,13 @@ class Size:
             while len(hit := np.flatnonzero(low < high)):
                 found.append(starts[hit] * len(self.items) + order[low[hit]])
                 low[hit] += 1
-        pairs = np.unique(np.concatenate(found)) if found else starts[:0]
+        return np.unique(np.concatenate(found)) if found else starts[:0]
+
+    def matches(self, text: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Place, item number and edits of the items found in ``text``, which ends in padding."""
+        pairs = self.windows(text, counts)
+        if self.sampled:
+            pairs = self._alike(text, np.unique(pairs // len(self.items)))
         for no in np.unique(pairs % len(self.items)):
             at = pairs[pairs % len(self.items) == no] // len(self.items)
             item, k = self.items[no][1], self.edits[no]
@@ -225,14 +242,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ship_package(spark)
 
     def search(block: Block) -> DataFrame:
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for b in batches:
-                sizes = b["text"].str.len().fillna(0).cumsum()
-                for _, part in b.groupby(sizes // CHUNK_CHARS):
-                    ids = part["doc_id"].tolist()
-                    yield pd.DataFrame([(ids[r], *x) for r, *x in block.search(part["text"].tolist())], columns=["doc_id", "item_id", "edits", "item_words"])
-
-        return docs.select("doc_id", "text").mapInPandas(run, SCHEMA)
+                size = np.cumsum(pc.fill_null(pc.utf8_length(b.column("text")), 0).to_numpy()) // CHUNK_CHARS
+                for part in np.split(np.arange(b.num_rows), np.flatnonzero(np.diff(size)) + 1):
+                    rows = b.take(pa.array(part))
+                    ids = rows.column("doc_id").to_pylist()
+                    found = [(ids[r], *x) for r, *x in block.search(rows.column("text").to_pylist())]
+                    yield pa.RecordBatch.from_pylist([dict(zip(FOUND.names, x, strict=True)) for x in found], FOUND)
+
+        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCHEMA)
 
     items = ((r["item_id"], r["text"]) for r in benchmark.select("item_id", "text").toLocalIterator())
     found = []

@@ -1,16 +1,18 @@
 """Quality rules for documents, run as a short-circuit cascade.
 
 A document is rejected when any rule rejects it.  The order of the rules does
-not change the verdict, only its cost: :func:`plan_cascade` times each rule and
-counts its rejections on a sample, and the cascade runs the rules with the most
+not change the verdict, only its cost.  A rule takes what it needs from the document's
+:class:`Text`, which measures it when first asked, so a rule that comes too late to run
+costs nothing.  :func:`plan_cascade` times each rule with its measures and counts its
+rejections on documents from every partition; the cascade runs the rules with the most
 rejections per second first and stops at the first that rejects.
 
-Words are runs of anything but ASCII white space.  The base rule, which every
-document is measured for, rejects fewer than 50 words, or more than half of the
-words lying in three-word windows that occur again in the document.
+Words are runs of anything but ASCII white space.  The two base rules reject fewer than 50
+words, and more than half of the words lying in three-word windows that occur again in the
+document.
 
 Defined results: a null text has no words and is rejected; an empty table gives
-no rows; other columns are kept out of the result.
+no rows; repeated rows and rows without an id stay; :func:`judge` ignores other columns.
 """
 
 from __future__ import annotations
@@ -18,9 +20,8 @@ from __future__ import annotations
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from functools import cached_property
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,21 +31,13 @@ from keyline.session import ship_package
 SYMBOLS = "#*$%&|<>"
 _SPACES = " \t\n\x0b\f\r"
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
-#: Documents that the order of the rules is estimated on.
-SAMPLE_ROWS = 1000
+#: Documents of each partition that the order of the rules is estimated on.
+SAMPLE_ROWS = 100
 
-MEASURES = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-
-
-@dataclass
-class Text:
-    """A document as the rules see it: its text, its words and the base counts."""
-
-    text: str
-    words: list[bytes]
-    n_symbols: int
-    n_dup_lines: int
-    n_repeat_words: int
+VERDICTS = (
+    "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "base_failed boolean, kept boolean, failed_rule string"
+)
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -69,15 +62,36 @@ def repeated_lines(text: str) -> int:
     return len(kept) - len(set(kept))
 
 
-def measure(text: str | None) -> Text:
-    text = text or ""
-    words = text.encode("utf-8", "surrogatepass").split()
-    return Text(text, words, sum(map(text.count, SYMBOLS)), repeated_lines(text), repeated_words(words))
+class Text:
+    """A document as the rules see it; each measure is taken once, when first asked for."""
+
+    def __init__(self, text: str | None):
+        self.text = text or ""
+
+    @cached_property
+    def words(self) -> list[bytes]:
+        return self.text.encode("utf-8", "surrogatepass").split()
+
+    @cached_property
+    def n_symbols(self) -> int:
+        return sum(map(self.text.count, SYMBOLS))
+
+    @cached_property
+    def n_dup_lines(self) -> int:
+        return repeated_lines(self.text)
 
+    @cached_property
+    def n_repeat_words(self) -> int:
+        return repeated_words(self.words)
 
-def base_failed(t: Text) -> bool:
-    n = len(t.words)
-    return n < MIN_WORDS or 100 * t.n_repeat_words > MAX_REPEATED_PERCENT * n
+
+def few_words(t: Text) -> bool:
+    return len(t.words) < MIN_WORDS
+
+
+def repeated_windows(t: Text) -> bool:
+    """Too many words in three-word windows that occur again."""
+    return 100 * t.n_repeat_words > MAX_REPEATED_PERCENT * len(t.words)
 
 
 def many_symbols(t: Text) -> bool:
@@ -106,62 +120,71 @@ def few_letters(t: Text) -> bool:
 
 
 Rule = Callable[[Text], bool]
+BASE: tuple[Rule, ...] = (few_words, repeated_windows)
 RULES: tuple[Rule, ...] = (many_symbols, many_repeated_lines, shouting, long_words, few_letters)
 
 
 def plan_cascade(docs: DataFrame, rules: tuple[Rule, ...] = RULES, rows: int = SAMPLE_ROWS) -> tuple[Rule, ...]:
-    """The rules by rejections per second on ``rows`` documents, best first."""
+    """The rules by rejections per second on the first ``rows`` documents of each partition, best first.
+
+    Rules that reject none of them come last, the cheapest first.
+    """
 
-    def trial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = [measure(t) for t in b["text"]]
+            texts = b.column("text").slice(0, rows).to_pylist()
             out = []
             for i, rule in enumerate(rules):
                 began = time.perf_counter()
-                rejected = sum(map(rule, texts))
-                out.append((i, rejected, time.perf_counter() - began))
-            yield pd.DataFrame(out, columns=["rule", "rejected", "seconds"])
+                rejected = sum(rule(Text(t)) for t in texts)
+                out.append({"rule": i, "rejected": rejected, "seconds": time.perf_counter() - began})
+            yield pa.RecordBatch.from_pylist(out, pa.schema({"rule": pa.int32(), "rejected": pa.int64(), "seconds": pa.float64()}))
+            return  # the rest of the partition isn't read
 
     ship_package(docs.sparkSession)
-    tried = docs.select("text").limit(rows).mapInPandas(trial, "rule int, rejected long, seconds double")
-    gain = {
-        r["rule"]: r["rejected"] / max(r["seconds"], 1e-9)
-        for r in tried.groupBy("rule").agg(F.sum("rejected").alias("rejected"), F.sum("seconds").alias("seconds")).collect()
-    }
-    return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: -gain.get(i, 0.0)))
+    tried = docs.select("text").mapInArrow(trial, "rule int, rejected long, seconds double")
+    sums = tried.groupBy("rule").agg(F.sum("rejected").alias("rejected"), F.sum("seconds").alias("seconds")).collect()
+    worth = {r["rule"]: (-r["rejected"] / max(r["seconds"], 1e-9), r["seconds"]) for r in sums}
+    return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: worth.get(i, (0.0, 0.0))))
 
 
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Measures and verdict of every document (``doc_id, text``).
 
-    ``failed_rule`` names what stopped the cascade, ``base`` for the base rule;
+    ``failed_rule`` names what stopped the cascade, ``base`` for the base rules;
     where several rules reject a document, which one it names follows their order.
     """
     order = plan_cascade(docs, rules)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def row(text: str | None) -> tuple:
+        t = Text(text)
+        base = any(r(t) for r in BASE)
+        failed = "base" if base else next((r.__name__ for r in order if r(t)), None)
+        chars = len(t.text) - sum(map(t.text.count, _SPACES))
+        return len(t.words), chars, t.n_symbols, t.n_dup_lines, t.n_repeat_words, base, failed is None, failed
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            out = []
-            for doc_id, text in zip(b["doc_id"], b["text"], strict=True):
-                t = measure(text)
-                base = base_failed(t)
-                failed = "base" if base else next((r.__name__ for r in order if r(t)), None)
-                chars = len(t.text) - sum(map(t.text.count, _SPACES))
-                out.append((doc_id, len(t.words), chars, t.n_symbols, t.n_dup_lines, t.n_repeat_words, base, failed is None, failed))
-            yield pd.DataFrame(out, columns=names)
+            if b.num_rows:
+                columns = zip(*map(row, b.column("text").to_pylist()), strict=True)
+                arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+                yield pa.RecordBatch.from_arrays([b.column("doc_id"), *arrays], names)
 
-    schema = f"{MEASURES}, base_failed boolean, kept boolean, failed_rule string"
-    names = [c.split()[0] for c in schema.split(", ")]
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+    names = [c.split()[0] for c in VERDICTS.split(", ")]
+    types = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.string()]
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, VERDICTS)
 
 
-def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = BASE + RULES) -> DataFrame:
     """The documents that no rule rejects, with all their columns, in one pass."""
     order = plan_cascade(docs, rules)
 
+    def good(text: str | None) -> bool:
+        t = Text(text)
+        return not any(r(t) for r in order)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = (measure(t) for t in b.column("text").to_pylist())
-            yield b.filter(pa.array([not base_failed(t) and not any(r(t) for r in order) for t in texts], pa.bool_()))
+            yield b.filter(pa.array(map(good, b.column("text").to_pylist()), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

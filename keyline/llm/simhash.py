@@ -29,6 +29,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,12 +62,12 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, fingerprint`` (a signed long) of every row."""
     ship_package(docs.sparkSession)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            prints = np.fromiter((fingerprint(t, words) for t in b["text"]), np.int64, len(b))
-            yield pd.DataFrame({"doc_id": b["doc_id"], "fingerprint": prints})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:  # not through pandas, where one missing id turns the others into floats
+            prints = pa.array([fingerprint(t, words) for t in b.column("text").to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), prints], ["doc_id", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
 
 
 def upper_masks(distance: int) -> list[int]:
