@@ -139,7 +139,7 @@ def plan_cascade(docs: DataFrame, rules: tuple[Rule, ...] = RULES, rows: int = S
                 rejected = sum(rule(Text(t)) for t in texts)
                 out.append({"rule": i, "rejected": rejected, "seconds": time.perf_counter() - began})
             yield pa.RecordBatch.from_pylist(out, pa.schema({"rule": pa.int32(), "rejected": pa.int64(), "seconds": pa.float64()}))
-            return  # the rest of the partition isn't read
+            return  # one batch of each partition will do
 
     ship_package(docs.sparkSession)
     tried = docs.select("text").mapInArrow(trial, "rule int, rejected long, seconds double")
