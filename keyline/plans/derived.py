@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +18,8 @@ from keyline.spec import TableSpec
 #: The simulated span in steps of 1/100 s.
 GRID_STEPS, STEPS_PER_SECOND = 200, 100
 COORDINATES = ("xcoord", "ycoord", "zcoord")
+#: Cells of the concentration field along one metre.
+CELLS_PER_METRE = 128
 
 BY_SUBDOMAIN = TableSpec.of(
     "sim.particle_by_subdomain",
@@ -119,3 +122,27 @@ def resample(rows: DataFrame, steps: int = GRID_STEPS, per_second: int = STEPS_P
 def resample_trajectories(spark: SparkSession, folder: str) -> DataFrame:
     """All stored trajectories on one grid of 1/100 s."""
     return resample(particle_table(spark, folder))
+
+
+def concentration(points: DataFrame, info: DataFrame, per_metre: int = CELLS_PER_METRE) -> DataFrame:
+    """Number and mass of particles by time ``k`` and cubic cell ``ix, iy, iz``.
+
+    ``info`` gives ``diameter`` and ``density`` by ``part_id``.  A particle without usable
+    values counts in ``n`` but not in ``n_weighed`` and ``mass``.  Positions whose cell
+    number exceeds 64 bits are left out.
+    """
+    size, density = F.col("diameter").cast("double"), F.col("density").cast("double")
+    known = (size > 0) & (density > 0) & (size < float("inf")) & (density < float("inf"))
+    mass = F.when(known, F.lit(math.pi / 6) * size * size * size * density)
+    cells = {f"i{c[0]}": F.col(c) * per_metre for c in COORDINATES}
+    for cell in cells.values():
+        points = points.where((cell >= -(2.0**63)) & (cell < 2.0**63))
+    weighed = points.join(info.select("part_id", mass.alias("mass")), "part_id", "left")
+    return weighed.groupBy("k", *[F.floor(cell).alias(name) for name, cell in cells.items()]).agg(
+        F.count("*").alias("n"), F.count("mass").alias("n_weighed"), F.coalesce(F.sum("mass"), F.lit(0.0)).alias("mass")
+    )
+
+
+def concentration_field(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Number and mass of particles by grid time and cell, from all stored trajectories."""
+    return concentration(resample_trajectories(spark, folder), load_particle_info(spark, folder, root))

@@ -36,3 +36,14 @@ points AS (
 SELECT p.part_id, p.k, p.time, {_interpolated}, b.time - a.time AS gap
 FROM points p ASOF JOIN samples a ON a.part_id = p.part_id AND p.time >= a.time
 ASOF JOIN samples b ON b.part_id = p.part_id AND p.time <= b.time"""
+
+_known = " AND ".join(f"{c} > 0 AND isfinite({c})" for c in ("diameter", "density"))
+_cells = {f"i{c}": f"{c}coord * 128" for c in "xyz"}
+
+CONCENTRATION_FIELD_SQL = f"""WITH points AS ({RESAMPLE_TRAJECTORIES_SQL}), info AS ({LOAD_PARTICLE_INFO_SQL}),
+weights AS (SELECT part_id, pi() / 6 * diameter::DOUBLE ** 3 * density::DOUBLE AS mass FROM info WHERE {_known})
+SELECT k, {", ".join(f"CAST(floor({x}) AS BIGINT) AS {i}" for i, x in _cells.items())},
+  count(*) AS n, count(mass) AS n_weighed, coalesce(sum(mass), 0) AS mass
+FROM points LEFT JOIN weights USING (part_id)
+WHERE {" AND ".join(f"{x} >= -9223372036854775808.0 AND {x} < 9223372036854775808.0" for x in _cells.values())}
+GROUP BY ALL"""
