@@ -171,7 +171,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
     """
     prints = materialize(fingerprints(docs, words), "fingerprints")
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    groups = connected_components(links(nodes, distance))
+    # Written first: each pass over the edges would search the index again.
+    groups = connected_components(materialize(links(nodes, distance), "links"))
     named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
