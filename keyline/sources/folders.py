@@ -56,9 +56,13 @@ class FolderLog:
         rows = self.spark.read.schema(f"{file_column} string, day date").parquet(path)  # a load may have no rows
         counts = rows.groupBy("day").agg(F.count_distinct(file_column).alias("n_files"), F.count("*").alias("n_rows"))
         found = [Folder(f"{path}/day={r['day']}", "delta", r["day"], r["n_files"], r["n_rows"]) for r in counts.collect()]
-        _made.update(f.path for f in found)
+        self.own(found)
         return found
 
+    def own(self, parts: list[Folder]) -> None:
+        """Let :meth:`purge` delete these parts of a folder that this process wrote."""
+        _made.update(f.path for f in parts)
+
     def changes(self) -> DataFrame:
         """All changes so far: ``change, made_at, added, removed``."""
         try:
