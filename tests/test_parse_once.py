@@ -5,6 +5,8 @@ import pytest
 from keyline.operators import convert
 from keyline.plans import incremental, offline, online, quality
 from keyline.session import scratch_path
+from keyline.sources.landing import Landing
+from keyline.streaming import continuous
 
 
 @pytest.fixture()
@@ -45,3 +47,12 @@ def test_a_failed_load_leaves_no_table(spark, folders, parses):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         spark.read.parquet(f"{root}/sim/particle")
     assert parses == ["records"]
+
+
+def test_a_continuous_load_with_its_quarantine(spark, folders, parses):
+    land, (lines, root, checkpoint) = Landing.read(spark, folders["sf0.001"]), (scratch_path(spark, x) for x in ("lines", "table", "checkpoint"))
+    land.lines.write.parquet(lines)
+    arriving = continuous.ArrivingFiles(land)
+    continuous.start_keyed_load(continuous.read_lines_stream(spark, lines), arriving, root, checkpoint).awaitTermination()
+    assert parses == ["records"]
+    assert continuous.read_rejects(spark, root).count() == convert.validate_rows(arriving.typed(land.lines)).count() > 0
