@@ -94,12 +94,15 @@ class MergeLog:
     def _resolved(self, entries: DataFrame) -> DataFrame:
         """One row per key: places of its last write and delete, and each column's last value with its place."""
         key = list(self.spec.primary_key)
+        # Entries are dealt out and sorted as they are stored.  Their cells, which each carry a
+        # place, are made only while a task aggregates its bounded part of the keys.
+        dealt = entries.where(_all([F.col(k).isNotNull() for k in key])).withColumn("_slot", F.hash(*key)).repartition("_slot")
         cells = []
         for c in self.values:
             place = F.when(F.col("_places").isNotNull(), F.col(f"_places.`{c}`")).otherwise(F.col("_written"))
-            cells.append(F.when(F.array_contains("_bound", c), F.struct(place.alias("place"), F.col(c).alias("value"))).alias(c))
-        rows = entries.where(_all([F.col(k).isNotNull() for k in key])).select(*key, "_written", "_deleted", *cells)
-        rows = rows.groupBy(*key).agg(*(F.max(c).alias(c) for c in ["_written", "_deleted", *self.values]))
+            cells.append(F.when(F.array_contains("_bound", c), F.struct(place.alias("place"), F.col(c).alias("value"))))
+        last = [F.max(cell).alias(c) for c, cell in zip(self.values, cells, strict=True)]
+        rows = dealt.groupBy("_slot", *key).agg(F.max("_written").alias("_written"), F.max("_deleted").alias("_deleted"), *last).drop("_slot")
         for prefix, deletes in self._wide_deletes(entries):
             rows = rows.join(deletes.withColumnRenamed("_deleted", "_wide"), prefix, "left")
             rows = rows.withColumn("_deleted", F.greatest("_deleted", "_wide")).drop("_wide")
