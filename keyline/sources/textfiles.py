@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyline.session import materialize, ship_package
+from keyline.session import BROADCAST_MAX_ROWS, materialize, ship_package
 from keyline.sources import storage
 
 #: Names that Spark would not read again: hidden ones, and those that leave the folder.
@@ -59,8 +59,11 @@ def read_lines(
     w = Window.partitionBy(*scope).orderBy(F.length("file_name"), "file_name", "_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return raw.join(offsets.select("file_name", "_block", "_mid0", "_offset"), ["file_name", "_block"]).select(
+    offsets = splits.select("file_name", "_block", "_mid0", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    # There are about as many splits as files; the text itself then stays where it is read.
+    if text_files(spark, path).limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        offsets = F.broadcast(offsets)
+    return raw.join(offsets, ["file_name", "_block"]).select(
         "file_name",
         (F.col("_offset") + F.col("_mid") - F.col("_mid0") + 1).cast("long").alias("line_no"),
         "line",
