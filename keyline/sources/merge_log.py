@@ -16,6 +16,7 @@ theirs.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -27,6 +28,8 @@ from keyline.operators.sinks import conform, table_path
 from keyline.sources.folders import Folder, FolderLog
 from keyline.spec import TableSpec
 
+#: Entries that one task sorts and resolves; their number sets how many tasks there are.
+ENTRIES_PER_TASK = 100_000
 PLACE = "struct<written_at:timestamp_ntz,file_name:string,line_no:bigint>"
 
 
@@ -96,7 +99,8 @@ class MergeLog:
         key = list(self.spec.primary_key)
         # Entries are dealt out and sorted as they are stored.  Their cells, which each carry a
         # place, are made only while a task aggregates its bounded part of the keys.
-        dealt = entries.where(_all([F.col(k).isNotNull() for k in key])).withColumn("_slot", F.hash(*key)).repartition("_slot")
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(entries.count() / ENTRIES_PER_TASK))
+        dealt = entries.where(_all([F.col(k).isNotNull() for k in key])).withColumn("_slot", F.hash(*key)).repartition(tasks, "_slot")
         cells = []
         for c in self.values:
             place = F.when(F.col("_places").isNotNull(), F.col(f"_places.`{c}`")).otherwise(F.col("_written"))

@@ -1,8 +1,11 @@
 """Rows are aggregated behind the shuffle, where tasks stay the same size however large the stored files are."""
 
+import re
+
 import pytest
 
 from keyline.plans import incremental, quality
+from keyline.sources import merge_log
 
 
 @pytest.mark.parametrize(
@@ -13,3 +16,11 @@ def test_nothing_is_aggregated_while_files_are_scanned(spark, folders, job, deal
     plan = job(spark, folders["sf0.001"])._jdf.queryExecution().executedPlan().toString()
     start = plan.index(f"Exchange hashpartitioning({dealt_by}")
     assert "Aggregate" not in plan[start : plan.index("Scan", start)]
+
+
+def test_a_log_is_resolved_in_more_tasks_when_it_has_more_entries(spark, folders, monkeypatch):
+    monkeypatch.setattr(merge_log, "ENTRIES_PER_TASK", 10)
+    plan = incremental.merge_on_read_table(spark, folders["sf0.001"])._jdf.queryExecution().executedPlan().toString()
+    tasks = int(re.search(r"Exchange hashpartitioning\(_slot#\d+, (\d+)\)", plan)[1])
+    stored = spark.read.parquet(f"{folders['sf0.001']}/particle_table.parquet").count()
+    assert tasks >= stored / 10 > 8
