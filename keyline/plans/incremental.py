@@ -7,7 +7,8 @@ each key follows from a few aggregates per key:
 
 * the latest delete of the key (a row delete, or a delete of its whole
   partition key), ``D``;
-* per column, the latest write that binds it, ``W_c``;
+* per column, the latest write that binds it, ``W_c`` (kept once for columns that
+  all files bind together);
 * the latest write of any column, ``W``.
 
 A key survives if it was written after ``D`` (or existed and was never
@@ -50,6 +51,19 @@ def _all(conds: Sequence[Column]) -> Column:
     return reduce(lambda a, b: a & b, conds, F.lit(True))
 
 
+def _bound_together(t: TargetLoad, columns: Sequence[str]) -> list[list[str]]:
+    """``columns`` in groups of which every file binds all or none.
+
+    Only distinct sets of column names reach the driver.
+    """
+    bound = F.array_sort(F.array_intersect("columns", F.array(*map(F.lit, columns)))) if columns else F.array()
+    sets = [r[0] for r in t.passing.select(bound).distinct().collect()]
+    groups: dict[tuple[bool, ...], list[str]] = {}
+    for c in columns:
+        groups.setdefault(tuple(c in s for s in sets), []).append(c)
+    return list(groups.values())
+
+
 def stored_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return spark.read.parquet(f"{folder}/particle_table.parquet").select(*spec.columns)
 
@@ -89,6 +103,8 @@ def replay(table: DataFrame, t: TargetLoad) -> DataFrame:
     pk = list(spec.partition_key)
     ck = list(spec.clustering_key)
     values = [c for c in spec.columns if c not in key and c in t.names]
+    groups = _bound_together(t, values)
+    write_of = {c: f"_w{i}" for i, group in enumerate(groups) for c in group}
     ev = t.valid().withColumn("_seq", F.struct("landed_at", "file_name", "line_no"))
     is_write = F.col("mode") != "delete"
     full_key = _all([_bound(c, t.names) for c in key])
@@ -96,10 +112,8 @@ def replay(table: DataFrame, t: TargetLoad) -> DataFrame:
         F.max(F.when(is_write, F.col("_seq"))).alias("_w"),
         F.max(F.when(~is_write, F.col("_seq"))).alias("_dk"),
         *[
-            F.max(F.when(is_write & _bound(c, t.names), F.struct(F.col("_seq").alias("s"), F.col(c).alias("v")))).alias(
-                f"_w_{c}"
-            )
-            for c in values
+            F.max(F.when(is_write & _bound(group[0], t.names), F.struct("_seq", *group))).alias(write_of[group[0]])
+            for group in groups
         ],
     )
     prefix_deletes = []
@@ -133,9 +147,9 @@ def replay(table: DataFrame, t: TargetLoad) -> DataFrame:
         if c in key:
             out.append(F.col(c))
         elif c in values:
-            w = F.col(f"_w_{c}")
+            w = F.col(write_of[c])
             out.append(
-                F.when(w.isNotNull() & (no_delete | (w["s"] > F.col("_d"))), w["v"])
+                F.when(w.isNotNull() & (no_delete | (w["_seq"] > F.col("_d"))), w[c])
                 .when(no_delete & exists, F.col(c))
                 .alias(c)
             )
